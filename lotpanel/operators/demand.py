@@ -66,12 +66,11 @@ def demand_mart_counts(sheet: DataFrame) -> DataFrame:
     c = clean_sheet(sheet)
     held = c.filter(F.col("capacity_limit") > 0)
     kept = held.select(*DEMAND_KEY).distinct()
-    return (c.agg(F.count(F.lit(1)).alias("sheet_rows"),
-                  F.count_if(~F.coalesce(F.col("capacity_limit") > 0, F.lit(False))).alias("removed_by_capacity"))
-            .crossJoin(held.agg(F.count(F.lit(1)).alias("held")))
-            .crossJoin(kept.agg(F.count(F.lit(1)).alias("kept")))
-            .select("sheet_rows", "removed_by_capacity",
-                    (F.col("held") - F.col("kept")).alias("removed_by_dedup"), "kept"))
+    n_held = held.select(F.count(F.lit(1))).scalar()
+    n_kept = kept.select(F.count(F.lit(1))).scalar()
+    base = c.agg(F.count(F.lit(1)).alias("sheet_rows"),
+                 F.count_if(~F.coalesce(F.col("capacity_limit") > 0, F.lit(False))).alias("removed_by_capacity"))
+    return base.select("*", (n_held - n_kept).alias("removed_by_dedup"), n_kept.alias("kept"))
 
 
 def write_demand(demand: DataFrame, path: str) -> None:

@@ -16,11 +16,11 @@ def add_popularity_tier(rows: DataFrame, key: str = "course_key",
     (each row counts once). The bounds are right-closed: avg <= q25 is 'low'.
     """
     with_avg = rows.withColumn("course_avg", F.avg(value).over(Window.partitionBy(key)))
-    qs = with_avg.agg(F.percentile("course_avg", [0.25, 0.5, 0.75]).alias("_q"))
+    qs = with_avg.select(F.percentile("course_avg", [0.25, 0.5, 0.75])).scalar()
     a = F.col("course_avg")
     tier = (F.when(a.isNull(), F.lit(None).cast("string"))
-            .when(a <= F.col("_q")[0], TIERS[0])
-            .when(a <= F.col("_q")[1], TIERS[1])
-            .when(a <= F.col("_q")[2], TIERS[2])
+            .when(a <= qs[0], TIERS[0])
+            .when(a <= qs[1], TIERS[1])
+            .when(a <= qs[2], TIERS[2])
             .otherwise(TIERS[3]))
-    return with_avg.crossJoin(F.broadcast(qs)).withColumn("popularity_tier", tier).drop("_q")
+    return with_avg.withColumn("popularity_tier", tier)
