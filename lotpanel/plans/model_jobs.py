@@ -6,10 +6,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotpanel.functions.labels import trend_label
+from lotpanel.functions.periods import CALENDAR
+from lotpanel.models import store
+from lotpanel.models import training as tr
+from lotpanel.operators import asof as ao
 from lotpanel.operators import splits as sp
 from lotpanel.operators.history import add_weight_history
 from lotpanel.operators.panel import HISTORY_ROWS_SQL, OFFER_CLEAN_SQL
-from lotpanel.plans.panel_jobs import history, panel
+from lotpanel.operators.ranking import global_rank
+from lotpanel.operators.tiers import add_popularity_tier
+from lotpanel.plans.app_jobs import joined_history
+from lotpanel.plans.panel_jobs import feature_mart, history, panel
+
+DEFAULT_TARGET = CALENDAR[-1]
 
 
 def temporal_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,6 +31,66 @@ def baseline_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     return sp.baseline_predict(rows, add_weight_history(history(spark, base_dir)))
 
 
+def models(spark: SparkSession, base_dir: str) -> str:
+    """Folder of the models trained on ``base_dir`` (trained on first use)."""
+    return store.ensure_trained(spark, feature_mart, base_dir)
+
+
+def train_compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation and test rows scored by every model trained on the train periods."""
+    return store.predictions(spark, models(spark, base_dir)).select(
+        "split", "semester_code", "course_key", "cutoff_weight", "baseline_pred", "gbt_pred", "tuned_pred",
+        "twostage_pred", "ensemble_pred")
+
+
+def gbt_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
+    return store.predictions(spark, models(spark, base_dir)).select(
+        "split", "semester_code", "course_key", "cutoff_weight", "gbt_pred")
+
+
+def two_stage_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return store.predictions(spark, models(spark, base_dir)).select(
+        "split", "semester_code", "course_key", "cutoff_weight", "p_positive", "twostage_pred")
+
+
+def hyperparam_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{models(spark, base_dir)}/trials")
+
+
+def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{models(spark, base_dir)}/importances")
+
+
+def model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{models(spark, base_dir)}/metrics")
+
+
+def score_with_saved_model(spark: SparkSession, base_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    """Feature rows of one period scored with the persisted models (no refitting)."""
+    d = models(spark, base_dir)
+    rows = feature_mart(spark, base_dir).filter(F.col("semester_code") == target)
+    scored = tr.score(d, rows, store.train_median(spark, d))
+    return scored.select("semester_code", "course_key", "baseline_pred", "tuned_pred", "twostage_pred",
+                         "ensemble_pred")
+
+
+def asof_score_listing(spark: SparkSession, base_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    """Every known offering scored for a target period with the persisted two-stage
+    model, ranked by predicted weight."""
+    d = models(spark, base_dir)
+    feats = ao.asof_features(joined_history(spark, base_dir), target, with_model_inputs=True)
+    tiers = add_popularity_tier(history(spark, base_dir)).select("course_key", "popularity_tier").distinct()
+    rows = feats.join(tiers, "course_key", "left")
+    scored = tr.score(d, rows, store.train_median(spark, d))
+    pred = F.rint(F.col("twostage_pred")).cast("int")
+    listed = scored.select("course_key", "course_name", pred.alias("predicted_weight"), "actual_weight",
+                           (pred - F.col("actual_weight")).alias("error"),
+                           trend_label(F.col("weight_trend")).alias("trend_label"))
+    ranked = global_rank(listed, [F.col("predicted_weight").desc(), F.col("course_key").asc()])
+    return ranked.select("rank", "course_key", "course_name", "predicted_weight", "actual_weight", "error",
+                         "trend_label")
+
+
 # --- SQL statements of the same results (DuckDB), used as test oracles -------------
 
 TEMPORAL_SPLIT_SQL = f"""
