@@ -85,7 +85,7 @@ def non_null_share(features: DataFrame) -> DataFrame:
                         *[F.count(c).alias(c) for c in cols])
     long = wide.unpivot("_n", cols, "column_name", "non_null")
     return long.select("column_name", "non_null",
-                       F.try_divide(F.col("non_null").cast("double"), F.col("_n")).alias("share"))
+                       F.try_divide(F.col("non_null").cast("double"), F.col("_n")).alias("non_null_share"))
 
 
 def write_features(features: DataFrame, path: str) -> None:

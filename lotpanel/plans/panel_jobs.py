@@ -13,7 +13,7 @@ from lotpanel.functions.text import ustrip
 from lotpanel.operators import demand as dm
 from lotpanel.operators import panel as pn
 from lotpanel.operators.demand import DEMAND_MART_SQL
-from lotpanel.operators.features import attach_demand, feature_table
+from lotpanel.operators.features import attach_demand, feature_table, non_null_share
 from lotpanel.operators.history import add_demand_history, add_weight_history
 from lotpanel.operators.panel import HISTORY_ROWS_SQL, OFFER_CLEAN_SQL
 from lotpanel.operators.peers import instructor_prior_stats
@@ -130,6 +130,26 @@ def feature_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     return feature_table(history(spark, base_dir), demand(spark, base_dir))
 
 
+def offer_clean_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counters of one cleaning run: raw rows, exact repeats, superseded scrapes, panel rows."""
+    return pn.offer_clean_counts(offers(spark, base_dir))
+
+
+def demand_mart_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counters of one demand build: sheet rows, removed by capacity and by deduplication."""
+    return dm.demand_mart_counts(sheet(spark, base_dir))
+
+
+def offer_demand_match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matched and total panel rows of the panel-to-demand join."""
+    return dm.join_match_counts(dm.offer_demand_join(panel(spark, base_dir), demand(spark, base_dir)))
+
+
+def feature_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-null count and share of every feature-table column."""
+    return non_null_share(feature_mart(spark, base_dir))
+
+
 def feature_mart_without_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feature table when no enrollment sheet is available."""
     return feature_table(history(spark, base_dir), None)

@@ -41,6 +41,16 @@ def page_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return pg.page_quality(snapshot_pages(spark, base_dir))
 
 
+def page_extract_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counters of one extraction run: page kinds and rows kept or dropped."""
+    return pg.extract_counts(snapshot_pages(spark, base_dir))
+
+
+def offer_extract_period_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extracted rows per semester code."""
+    return pg.rows_per_semester(pg.extract_offers(snapshot_pages(spark, base_dir)))
+
+
 # --- SQL statements of the same results (DuckDB), used as test oracles -------------
 
 _N_ROWS = ("len(list_filter(string_split(body, chr(10)), "
