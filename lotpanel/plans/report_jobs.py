@@ -15,6 +15,7 @@ from lotpanel.operators.history import add_weight_history
 from lotpanel.operators.longform import as_long, stack
 from lotpanel.operators.panel import HISTORY_ROWS_SQL, OFFER_CLEAN_SQL
 from lotpanel.plans.panel_jobs import WEIGHT_HISTORY_SQL, demand, history, panel
+from lotpanel.session import materialize
 
 
 def with_required_and_position(rows: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def approx_weight_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_per_period(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = panel(spark, base_dir)
+    p = materialize(panel(spark, base_dir))
     keys = pf.hybrid_distinct(p, "semester_code", "course_key")
     courses = pf.hybrid_distinct(p, "semester_code", "course_id")
     d = demand(spark, base_dir).filter(F.col("instructor") != "")
@@ -123,7 +124,11 @@ def latest_with_trend(spark: SparkSession, base_dir: str, code: str = LATEST_COD
 
 
 def rising_falling_courses(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    rows = latest_with_trend(spark, base_dir).filter(F.col("weight_trend").isNotNull())
+    return rising_falling_from(latest_with_trend(spark, base_dir), k)
+
+
+def rising_falling_from(latest: DataFrame, k: int = 10) -> DataFrame:
+    rows = latest.filter(F.col("weight_trend").isNotNull())
     cols = ["list", "rank", "course_key", "course_name", "weight_trend", "cutoff_weight"]
     up = ranked(rows, [F.col("weight_trend").desc(), F.col("course_key").asc()], k).withColumn("list", F.lit("rising"))
     down = ranked(rows, [F.col("weight_trend").asc(), F.col("course_key").asc()], k).withColumn("list", F.lit("falling"))
@@ -131,16 +136,26 @@ def rising_falling_courses(spark: SparkSession, base_dir: str, k: int = 10) -> D
 
 
 def top_latest_period(spark: SparkSession, base_dir: str, k: int = 20, code: str = LATEST_CODE) -> DataFrame:
-    rows = pf.with_cluster(panel(spark, base_dir)).filter(
+    return top_latest_from(panel(spark, base_dir), k, code)
+
+
+def top_latest_from(panel_rows: DataFrame, k: int = 20, code: str = LATEST_CODE) -> DataFrame:
+    rows = pf.with_cluster(panel_rows).filter(
         (F.col("semester_code") == code) & F.col("cutoff_weight").isNotNull())
     top = ranked(rows, [F.col("cutoff_weight").desc(), F.col("course_key").asc()], k)
     return top.select("rank", "course_key", "course_name", "course_id", "dept_cluster", "credits", "cutoff_weight")
 
 
+def stored_panel(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The panel computed once (checkpointed) and its calendar rows, for reports that
+    read it many times."""
+    p = materialize(panel(spark, base_dir))
+    return p, p.filter(F.col("semester_ordinal").isNotNull())
+
+
 def eda_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The numbers of the exploratory summary report, as one long table."""
-    p = panel(spark, base_dir)
-    h = history(spark, base_dir)
+    p, h = stored_panel(spark, base_dir)
     lags = add_weight_history(h)
     parts = [
         as_long(pf.dataset_overview(p), "overview", [], ["rows", "course_ids", "course_keys", "semesters"],
@@ -161,8 +176,7 @@ def eda_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def chart_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
     """The data behind the seven exploratory charts, as one long table."""
-    p = panel(spark, base_dir)
-    h = history(spark, base_dir)
+    p, h = stored_panel(spark, base_dir)
     hist = pf.weight_histogram(p)
     parts = [
         as_long(hist, "distribution_histogram", ["bin"], ["lower", "upper", "count", "mean", "median"]),
@@ -188,13 +202,14 @@ def chart_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
 def statistics_page(spark: SparkSession, base_dir: str) -> DataFrame:
     """The statistics page: cluster-by-period pivot, latest top list, rising and
     falling lists, value frequencies with their summary line."""
-    p = panel(spark, base_dir)
+    p, h = stored_panel(spark, base_dir)
     recent = [pf.recent_column(c) for c in pf.RECENT_CODES]
+    latest = add_weight_history(h).filter(F.col("semester_code") == LATEST_CODE)
     parts = [
         as_long(pf.cluster_recent_pivot(p), "cluster_recent", ["dept_cluster"], recent),
-        as_long(top_latest_period(spark, base_dir), "top_latest", ["rank", "course_key", "course_name"],
+        as_long(top_latest_from(p), "top_latest", ["rank", "course_key", "course_name"],
                 ["cutoff_weight", "credits"], ["dept_cluster"]),
-        as_long(rising_falling_courses(spark, base_dir), "rising_falling", ["list", "rank", "course_key"],
+        as_long(rising_falling_from(latest), "rising_falling", ["list", "rank", "course_key"],
                 ["weight_trend", "cutoff_weight"]),
         as_long(pf.weight_frequency(p), "frequency", ["cutoff_weight"],
                 ["count", "rows", "mean", "median", "std", "max", "zero_share"]),

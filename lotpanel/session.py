@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,6 +30,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several branches of a plan (Spark would
+    otherwise recompute it per branch) and to shorten recovery after a lost executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def local_session(app: str = "lotpanel", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests (UI off, AQE on, UTC clock)."""
     return (

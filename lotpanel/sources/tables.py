@@ -73,6 +73,16 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Large inputs span many files and row groups and are left as they are; a small
+    unsplittable file would otherwise run all per-row parsing in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)))
