@@ -71,18 +71,26 @@ def scrape_preference(fetched_at: str = "fetched_at", snapshot_file: str = "snap
     )
 
 
-def offer_panel(raw: DataFrame) -> DataFrame:
-    """One row per (semester_code, course_key): the latest scrape wins."""
+def offer_panel(raw: DataFrame, columns: list[str] | None = None, calendar_only: bool = False) -> DataFrame:
+    """One row per (semester_code, course_key): the latest scrape wins.
+
+    ``columns`` limits the carried columns (the scan then reads only what they need);
+    ``calendar_only`` keeps codes on the calendar, filtered before the shuffle since
+    the ordinal depends on the grouping key alone.
+    """
     cleaned = clean_offer_rows(raw)
-    payload = [c for c in PANEL_COLUMNS if c not in ("semester_code", "course_key")]
+    if calendar_only:
+        cleaned = cleaned.filter(F.col("semester_ordinal").isNotNull())
+    wanted = PANEL_COLUMNS if columns is None else columns
+    payload = [c for c in PANEL_COLUMNS if c in wanted and c not in ("semester_code", "course_key")]
     best = cleaned.groupBy("semester_code", "course_key").agg(
         F.min_by(F.struct(*payload), scrape_preference()).alias("r"))
     return best.select("semester_code", "course_key", *[F.col(f"r.{c}").alias(c) for c in payload])
 
 
-def history_rows(raw: DataFrame) -> DataFrame:
+def history_rows(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Panel rows that lie on the calendar (non-null ordinal): the history axis."""
-    return offer_panel(raw).filter(F.col("semester_ordinal").isNotNull())
+    return offer_panel(raw, columns, calendar_only=True)
 
 
 def offer_clean_counts(raw: DataFrame) -> DataFrame:

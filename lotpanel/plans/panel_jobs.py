@@ -29,14 +29,19 @@ def sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "enroll_sheet")
 
 
-def panel(spark: SparkSession, base_dir: str) -> DataFrame:
+# Column sets carried by jobs that need only part of the panel.
+WEIGHT_COLUMNS = ["semester_ordinal", "cutoff_weight"]
+DEMAND_JOIN_COLUMNS = WEIGHT_COLUMNS + ["course_id", "target_unit"]
+
+
+def panel(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
     """One typed row per (semester_code, course_key), latest scrape winning."""
-    return pn.offer_panel(offers(spark, base_dir))
+    return pn.offer_panel(offers(spark, base_dir), columns)
 
 
-def history(spark: SparkSession, base_dir: str) -> DataFrame:
+def history(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Panel rows on the calendar: the rows every history feature is defined over."""
-    return pn.history_rows(offers(spark, base_dir))
+    return pn.history_rows(offers(spark, base_dir), columns)
 
 
 def demand(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,48 +83,49 @@ def demand_period_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def offer_demand_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    j = dm.offer_demand_join(panel(spark, base_dir), demand(spark, base_dir))
+    j = dm.offer_demand_join(panel(spark, base_dir, DEMAND_JOIN_COLUMNS), demand(spark, base_dir))
     return j.select("semester_code", "course_key", "matched", "instructor", "time_slots",
                     "domain_category", "oversubscription_ratio", "fill_rate", "remaining_spots",
                     "total_enrollment")
 
 
 def weight_lags(spark: SparkSession, base_dir: str) -> DataFrame:
-    h = add_weight_history(history(spark, base_dir))
+    h = add_weight_history(history(spark, base_dir, WEIGHT_COLUMNS))
     return h.select("semester_code", "course_key", "semester_ordinal", "prev_1_weight", "prev_2_weight")
 
 
 def rolling_history_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    h = add_weight_history(history(spark, base_dir))
+    h = add_weight_history(history(spark, base_dir, WEIGHT_COLUMNS))
     return h.select("semester_code", "course_key", "avg_weight_3sem", "avg_weight_all",
                     "weight_volatility", "semesters_offered")
 
 
 def weight_trend_slope(spark: SparkSession, base_dir: str) -> DataFrame:
-    h = add_weight_history(history(spark, base_dir))
+    h = add_weight_history(history(spark, base_dir, WEIGHT_COLUMNS))
     return h.select("semester_code", "course_key", "weight_trend")
 
 
 def demand_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    j = add_demand_history(attach_demand(history(spark, base_dir), demand(spark, base_dir)))
+    j = add_demand_history(attach_demand(history(spark, base_dir, DEMAND_JOIN_COLUMNS), demand(spark, base_dir)))
     return j.select("semester_code", "course_key", "prev_1_oversub_ratio", "prev_2_oversub_ratio",
                     "avg_oversub_ratio_3sem", "prev_1_remaining_spots", "demand_trend")
 
 
 def instructor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    j = instructor_prior_stats(attach_demand(history(spark, base_dir), demand(spark, base_dir)))
+    j = instructor_prior_stats(attach_demand(history(spark, base_dir, DEMAND_JOIN_COLUMNS),
+                                             demand(spark, base_dir)))
     inst = ustrip("instructor")
     return j.select("semester_code", "course_key", F.when(inst != "", inst).alias("instructor"),
                     "instructor_avg_cutoff", "instructor_course_count")
 
 
 def popularity_tier(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = add_popularity_tier(history(spark, base_dir))
+    t = add_popularity_tier(history(spark, base_dir, WEIGHT_COLUMNS))
     return t.select("semester_code", "course_key", "course_avg", "popularity_tier")
 
 
 def time_slot_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    j = dm.offer_demand_join(panel(spark, base_dir), demand(spark, base_dir))
+    j = dm.offer_demand_join(panel(spark, base_dir, DEMAND_JOIN_COLUMNS), demand(spark, base_dir))
     return j.select("semester_code", "course_key",
                     num_time_slots(F.col("time_slots")).alias("num_time_slots"),
                     is_prime_time(F.col("time_slots")).alias("is_prime_time"))
@@ -142,7 +148,8 @@ def demand_mart_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def offer_demand_match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matched and total panel rows of the panel-to-demand join."""
-    return dm.join_match_counts(dm.offer_demand_join(panel(spark, base_dir), demand(spark, base_dir)))
+    return dm.join_match_counts(dm.offer_demand_join(panel(spark, base_dir, DEMAND_JOIN_COLUMNS),
+                                                     demand(spark, base_dir)))
 
 
 def feature_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
