@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lotpanel.functions import sqltext as q
 from lotpanel.functions.text import strip_or_empty, ustrip
+from lotpanel.operators.quantiles import exact_quantiles
+from lotpanel.session import materialize
 
 DEMAND_KEY = ["semester_code", "course_id", "target_unit"]
 DEMAND_COLUMNS = ["semester_code", "course_id", "section", "target_unit", "domain_category",
@@ -79,11 +81,13 @@ def write_demand(demand: DataFrame, path: str) -> None:
 
 def demand_period_counts(sheet: DataFrame) -> DataFrame:
     """Per period: rows kept, oversubscribed count, mean ratio, median fill, sheet rows."""
-    mart = demand_mart(sheet).groupBy("semester_code").agg(
+    mart = materialize(demand_mart(sheet))
+    counts = mart.groupBy("semester_code").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("is_oversubscribed") == 1).alias("oversubscribed"),
-        F.avg("oversubscription_ratio").alias("mean_ratio"),
-        F.percentile("fill_rate", 0.5).alias("median_fill"))
+        F.avg("oversubscription_ratio").alias("mean_ratio"))
+    med = exact_quantiles(mart, "fill_rate", [0.5], ["median_fill"], ["semester_code"])
+    mart = counts.join(med, "semester_code", "left")
     raw = sheet.groupBy(ustrip("semester_code").alias("semester_code")).agg(
         F.count(F.lit(1)).alias("sheet_rows"))
     return mart.join(raw, "semester_code", "left").select(

@@ -2,7 +2,8 @@
 zero-class confusion, residual histograms and the legacy-join fan-out.
 
 Predictions are turned long (one row per model) with ``unpivot`` so every metric is
-one grouped aggregate over (split, model). Joins to segment labels count matches
+one grouped aggregate over (split, model); median errors use the parallel exact
+quantiles, since errors are continuous values. Joins to segment labels count matches
 instead of emitting every matching pair: the label side is pre-aggregated to
 (join key, label, multiplicity) and statistics are weighted by multiplicity.
 """
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotpanel.operators.profile import equal_width_histogram
+from lotpanel.operators.quantiles import exact_quantiles
 
 MODELS = ["baseline", "lgb_v1", "lgb_v2", "twostage", "ensemble"]
 ID_COLUMNS = ["split", "semester_code", "course_key", "cutoff_weight"]
@@ -40,8 +42,9 @@ def metric_table(preds: DataFrame) -> DataFrame:
     e = y - F.col("prediction")
     g = long.groupBy("split", "model").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
-        F.sum(e * e).alias("_sse"), (F.var_pop(y) * F.count(y)).alias("_sst"),
-        F.percentile(F.abs(e), 0.5).alias("medae"))
+        F.sum(e * e).alias("_sse"), (F.var_pop(y) * F.count(y)).alias("_sst"))
+    med = exact_quantiles(long.withColumn("_ae", F.abs(e)), "_ae", [0.5], ["medae"], ["split", "model"])
+    g = g.join(med, ["split", "model"], "left")
     return g.select("split", "model", "n", "mae", "rmse",
                     (F.lit(1.0) - F.try_divide(F.col("_sse"), F.nullif(F.col("_sst"), F.lit(0.0)))).alias("r2"),
                     "medae")
@@ -78,9 +81,9 @@ def weighted_errors(joined: DataFrame, group: list[str]) -> DataFrame:
     """n, mae and linear median of |e| over rows weighted by ``_m``."""
     e = F.abs(F.col("cutoff_weight") - F.col("prediction"))
     m = F.col("_m")
-    return joined.groupBy(*group).agg(
-        F.sum(m).alias("n"), F.try_divide(F.sum(e * m), F.sum(m)).alias("mae"),
-        F.percentile(e, F.lit(0.5), m).alias("medae"))
+    g = joined.groupBy(*group).agg(F.sum(m).alias("n"), F.try_divide(F.sum(e * m), F.sum(m)).alias("mae"))
+    med = exact_quantiles(joined.withColumn("_ae", e), "_ae", [0.5], ["medae"], group, weight="_m")
+    return g.join(med, group, "left")
 
 
 def segment_errors(preds: DataFrame, meta: DataFrame, label: F.Column, name: str) -> DataFrame:

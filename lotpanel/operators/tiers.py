@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotpanel.operators.quantiles import quantile_values
+
 TIERS = ["low", "medium", "high", "very_high"]
 
 
@@ -13,10 +15,11 @@ def add_popularity_tier(rows: DataFrame, key: str = "course_key",
     """Add ``course_avg`` (entity mean over all its rows) and ``popularity_tier``.
 
     Quartiles are exact linear-interpolation quantiles of course_avg taken over rows
-    (each row counts once). The bounds are right-closed: avg <= q25 is 'low'.
+    (each row counts once), computed in parallel (course_avg has about one distinct
+    value per entity). The bounds are right-closed: avg <= q25 is 'low'.
     """
     with_avg = rows.withColumn("course_avg", F.avg(value).over(Window.partitionBy(key)))
-    qs = with_avg.select(F.percentile("course_avg", [0.25, 0.5, 0.75])).scalar()
+    qs = [F.lit(q).cast("double") for q in quantile_values(with_avg, "course_avg", [0.25, 0.5, 0.75])]
     a = F.col("course_avg")
     tier = (F.when(a.isNull(), F.lit(None).cast("string"))
             .when(a <= qs[0], TIERS[0])
