@@ -287,15 +287,22 @@ def approx_weight_quantiles(panel: DataFrame, accuracy: int = 10000) -> DataFram
                                              enumerate(["q25", "q50", "q75", "q90"])])
 
 
-def hybrid_distinct(rows: DataFrame, group: str, value: str, rsd: float = 0.01,
+def hybrid_distinct(rows: DataFrame, group: str, values: list[str], rsd: float = 0.01,
                     exact_below: int = 200) -> DataFrame:
-    """Approximate distinct count per group (HyperLogLog++), replaced by the exact
-    count for groups whose estimate is small, where sketch collisions would show."""
-    v = F.col(value)
-    approx = rows.groupBy(group).agg(F.approx_count_distinct(v, rsd).alias("_a"))
-    small = approx.filter(F.col("_a") < exact_below).select(group)
-    exact = (rows.join(small, group, "left_semi").filter(v.isNotNull())
-             .select(group, value).distinct().groupBy(group).agg(F.count(F.lit(1)).alias("_e")))
+    """Approximate distinct counts per group (HyperLogLog++) of several columns in one
+    pass; a group whose estimate is small gets the exact count instead, where sketch
+    collisions would show. Output columns are named after ``values``."""
+    approx = rows.groupBy(group).agg(*[F.approx_count_distinct(v, rsd).alias(f"_a_{v}") for v in values])
+    small_cond = None
+    for v in values:
+        c = F.col(f"_a_{v}") < exact_below
+        small_cond = c if small_cond is None else (small_cond | c)
+    small = approx.filter(small_cond).select(group)
+    sel = rows.join(small, group, "left_semi")
+    exact = sel.groupBy(group).agg(*[F.count_distinct(v).alias(f"_e_{v}") for v in values])
     out = approx.join(exact, group, "left")
-    return out.select(group, F.coalesce(F.col("_e"), F.when(F.col("_a") < exact_below, F.lit(0)),
-                                        F.col("_a")).cast("long").alias(value))
+    cols = []
+    for v in values:
+        a, e = F.col(f"_a_{v}"), F.col(f"_e_{v}")
+        cols.append(F.when(a < exact_below, F.coalesce(e, F.lit(0))).otherwise(a).cast("long").alias(v))
+    return out.select(group, *cols)

@@ -18,6 +18,7 @@ from lotpanel.operators.history import add_demand_history, add_weight_history
 from lotpanel.operators.panel import HISTORY_ROWS_SQL, OFFER_CLEAN_SQL
 from lotpanel.operators.peers import instructor_prior_stats
 from lotpanel.operators.tiers import add_popularity_tier
+from lotpanel.session import materialize
 from lotpanel.sources.tables import read_table
 
 
@@ -112,8 +113,8 @@ def demand_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def instructor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    j = instructor_prior_stats(attach_demand(history(spark, base_dir, DEMAND_JOIN_COLUMNS),
-                                             demand(spark, base_dir)))
+    joined = materialize(attach_demand(history(spark, base_dir, DEMAND_JOIN_COLUMNS), demand(spark, base_dir)))
+    j = instructor_prior_stats(joined)
     inst = ustrip("instructor")
     return j.select("semester_code", "course_key", F.when(inst != "", inst).alias("instructor"),
                     "instructor_avg_cutoff", "instructor_course_count")
