@@ -74,10 +74,11 @@ def score_with_saved_model(spark: SparkSession, base_dir: str, target: str = DEF
                          "ensemble_pred")
 
 
-def asof_score_listing(spark: SparkSession, base_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+def asof_score_listing(spark: SparkSession, base_dir: str, target: str = DEFAULT_TARGET,
+                       model_dir: str | None = None) -> DataFrame:
     """Every known offering scored for a target period with the persisted two-stage
     model, ranked by predicted weight."""
-    d = models(spark, base_dir)
+    d = model_dir or models(spark, base_dir)
     feats = ao.asof_features(joined_history(spark, base_dir), target, with_model_inputs=True)
     tiers = add_popularity_tier(history(spark, base_dir)).select("course_key", "popularity_tier").distinct()
     rows = feats.join(tiers, "course_key", "left")
