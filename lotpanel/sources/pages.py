@@ -30,6 +30,21 @@ ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&ap
             ("&nbsp;", " "), ("&amp;", "&")]
 
 
+def read_snapshot_files(spark, folder: str, pattern: str = "*.html") -> DataFrame:
+    """Read a folder of saved result pages (one HTML file per scrape) as page rows.
+
+    Each file becomes one row (whole text); ``page_id`` is a stable hash of the file
+    name and ``semester_code`` the part of the name before the first underscore.
+    Start pages are kept here and recognised by ``page_kind`` like any other page.
+    """
+    raw = spark.read.text(f"{folder.rstrip('/')}/{pattern}", wholetext=True)
+    name = F.col("_metadata.file_name")
+    return raw.select(F.xxhash64(name).alias("page_id"), name.alias("file_name"),
+                      F.substring_index(name, "_", 1).alias("semester_code"),
+                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+                      F.col("value").alias("html"))
+
+
 def page_kind(file_name: Column, html: Column) -> Column:
     return (F.when(file_name.contains(START_PAGE_MARK), "init")
             .when(html.contains(NO_DATA_MARK), "no_data").otherwise("data"))

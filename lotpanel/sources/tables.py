@@ -73,6 +73,18 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a CSV export of a named table with its fixed schema (ids stay text, a
+    byte-order mark is dropped by the reader, 'N/A' stays text)."""
+    return (spark.read.schema(SCHEMAS[name]).option("header", True).option("encoding", "UTF-8")
+            .option("nullValue", None).option("emptyValue", "").option("mode", "FAILFAST").csv(path))
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a result as CSV with a header (for hand-off at the edge; Parquet inside)."""
+    df.write.mode("overwrite").option("header", True).csv(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer partitions than the cluster has cores.
 
