@@ -19,7 +19,7 @@ from lotpanel.functions.text import ustrip
 from lotpanel.operators.demand import offer_demand_join
 from lotpanel.operators.history import add_demand_history, add_weight_history
 from lotpanel.operators.peers import instructor_prior_stats
-from lotpanel.operators.tiers import add_popularity_tier
+from lotpanel.operators.tiers import add_course_avg, add_popularity_tier
 from lotpanel.session import materialize
 
 REQUIRED_TYPE = "必修"
@@ -64,7 +64,7 @@ def domain_or_missing(col: str = "domain_category") -> F.Column:
 def feature_table(history: DataFrame, demand: DataFrame | None) -> DataFrame:
     """Build the feature table from calendar panel rows and (optionally) demand rows."""
     j = attach_demand(history, demand)
-    j = materialize(add_demand_history(add_weight_history(j)))
+    j = materialize(add_course_avg(add_demand_history(add_weight_history(j))))
     j = add_popularity_tier(j)
     j = instructor_prior_stats(j)
     year_roc, semester, year_ad = decode("semester_code")

@@ -10,6 +10,11 @@ from lotpanel.operators.quantiles import quantile_values
 TIERS = ["low", "medium", "high", "very_high"]
 
 
+def add_course_avg(rows: DataFrame, key: str = "course_key", value: str = "cutoff_weight") -> DataFrame:
+    """Entity mean over all its rows; shares the entity partitioning of history windows."""
+    return rows.withColumn("course_avg", F.avg(value).over(Window.partitionBy(key)))
+
+
 def add_popularity_tier(rows: DataFrame, key: str = "course_key",
                         value: str = "cutoff_weight") -> DataFrame:
     """Add ``course_avg`` (entity mean over all its rows) and ``popularity_tier``.
@@ -18,7 +23,7 @@ def add_popularity_tier(rows: DataFrame, key: str = "course_key",
     (each row counts once), computed in parallel (course_avg has about one distinct
     value per entity). The bounds are right-closed: avg <= q25 is 'low'.
     """
-    with_avg = rows.withColumn("course_avg", F.avg(value).over(Window.partitionBy(key)))
+    with_avg = rows if "course_avg" in rows.columns else add_course_avg(rows, key, value)
     qs = [F.lit(q).cast("double") for q in quantile_values(with_avg, "course_avg", [0.25, 0.5, 0.75])]
     a = F.col("course_avg")
     tier = (F.when(a.isNull(), F.lit(None).cast("string"))
