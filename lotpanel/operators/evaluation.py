@@ -128,6 +128,25 @@ def segment_error_by_weight_range(preds: DataFrame) -> DataFrame:
     return weighted_errors(long, ["split", "model", "range"])
 
 
+def all_segment_errors(preds: DataFrame, meta: DataFrame) -> DataFrame:
+    """Every segment breakdown stacked (segment, split, model, label, n, mae, medae),
+    computed in one weighted pass instead of one pass per breakdown."""
+    tier = F.when(F.col("popularity_tier").isin(TIER_ORDER), F.col("popularity_tier"))
+    labels = [("cluster", F.col("dept_cluster")), ("history", history_bucket(F.col("semesters_offered"))),
+              ("tier", tier)]
+    counts = None
+    for name, label in labels:
+        c = label_counts(meta, label, "label").filter(F.col("label").isNotNull()).withColumn("segment", F.lit(name))
+        counts = c if counts is None else counts.unionByName(c)
+    joined = long_predictions(preds).join(counts, EXACT_KEY, "inner")
+    by_range = (long_predictions(preds).withColumn("label", weight_range(F.col("cutoff_weight")))
+                .filter(F.col("label").isNotNull()).withColumn("_m", F.lit(1).cast("long"))
+                .withColumn("segment", F.lit("weight_range")))
+    rows = joined.select("segment", "split", "model", "label", "cutoff_weight", "prediction", "_m").unionByName(
+        by_range.select("segment", "split", "model", "label", "cutoff_weight", "prediction", "_m"))
+    return weighted_errors(rows, ["segment", "split", "model", "label"])
+
+
 def error_by_history_length(preds: DataFrame, meta: DataFrame, min_n: int = 3) -> DataFrame:
     g = segment_errors(preds, meta, F.col("semesters_offered"), "semesters_offered")
     return g.filter(F.col("n") >= min_n).select("split", "model", "semesters_offered", "n", "mae")

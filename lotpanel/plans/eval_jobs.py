@@ -66,6 +66,16 @@ def ensemble_blend(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.ensemble_blend(preds(spark, base_dir))
 
 
+def segment_rows(segments: DataFrame) -> DataFrame:
+    """Long report rows of stacked segment errors, one section per breakdown."""
+    cols = ["n", "mae", "medae"]
+    wide = segments.select(F.concat(F.lit("segment_"), F.col("segment")).alias("section"),
+                           F.concat_ws("|", "split", "model", "label").alias("item"),
+                           *[F.col(c).cast("double").alias(c) for c in cols])
+    long = wide.unpivot(["section", "item"], cols, "metric", "value")
+    return long.withColumn("text", F.lit(None).cast("string"))
+
+
 def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """All evaluation numbers as one long table: metrics, best model, improvement,
     segment errors and zero-class confusion for both splits."""
@@ -77,10 +87,7 @@ def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
         as_long(metrics, "metrics", ["split", "model"], ["n", "mae", "rmse", "r2", "medae"]),
         as_long(best, "best_model", [], ["best_mae", "baseline_mae"], ["best", "overall_best"]),
         as_long(ev.improvement_level(best), "improvement", ["best"], ["improvement_pct"], ["level"]),
-        as_long(ev.segment_error_by_cluster(p, m), "segment_cluster", ["split", "model", "dept_cluster"], seg),
-        as_long(ev.segment_error_by_history(p, m), "segment_history", ["split", "model", "bucket"], seg),
-        as_long(ev.segment_error_by_tier(p, m), "segment_tier", ["split", "model", "popularity_tier"], seg),
-        as_long(ev.segment_error_by_weight_range(p), "segment_weight_range", ["split", "model", "range"], seg),
+        segment_rows(ev.all_segment_errors(p, m)),
         as_long(ev.zero_class_confusion(p), "zero_class", ["split", "model"],
                 ["tp", "fp", "fn", "tn", "accuracy", "precision", "recall"]),
     ]

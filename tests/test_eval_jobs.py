@@ -1,6 +1,7 @@
 """Evaluation jobs against independent SQL statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import assert_same
 from lotpanel.plans import eval_jobs as ej
@@ -40,3 +41,16 @@ def test_report_has_every_section(spark, sf_dir):
     sections = {r.section for r in ej.evaluation_report(spark, sf_dir).select("section").distinct().collect()}
     assert {"metrics", "best_model", "improvement", "segment_cluster", "segment_history", "segment_tier",
             "segment_weight_range", "zero_class"} <= sections
+
+
+def test_stacked_segments_equal_single_breakdowns(spark, sf_dir):
+    from lotpanel.operators import evaluation as ev
+    p, m = ej.preds(spark, sf_dir), ej.meta(spark, sf_dir)
+    stacked = ev.all_segment_errors(p, m)
+    for seg, single, label in [("cluster", ev.segment_error_by_cluster(p, m), "dept_cluster"),
+                               ("history", ev.segment_error_by_history(p, m), "bucket"),
+                               ("tier", ev.segment_error_by_tier(p, m), "popularity_tier"),
+                               ("weight_range", ev.segment_error_by_weight_range(p), "range")]:
+        got = stacked.filter(f"segment = '{seg}'").select("split", "model", F.col("label").alias(label),
+                                                          "n", "mae", "medae")
+        assert_same(got, single.toPandas(), ["split", "model", label])
