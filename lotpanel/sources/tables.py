@@ -95,6 +95,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+# Tables whose rows carry heavy per-row work (text cleaning, HTML parsing).
+PARSED_TABLES = {"offer_rows", "enroll_sheet", "snapshot_pages"}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its explicit schema."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)))
+    """Read one raw table with its explicit schema (parsed tables spread over cores)."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(df) if name in PARSED_TABLES else df
