@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,11 +20,10 @@ def linear_quantiles(col: Column | str, probs: list[float]) -> Column:
     return F.percentile(F.col(col) if isinstance(col, str) else col, probs)
 
 
-def ranked(df, order: list[Column], k: int, rank_name: str = "rank"):
+def ranked(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """Top-k rows by ``order`` with a 1-based rank column.
 
     The limit runs first (a bounded top-k), so the rank window only sees k rows.
     """
-    from pyspark.sql import Window
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))

@@ -11,8 +11,6 @@ aggregation. No task ever holds more than one range partition.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,6 +60,3 @@ def quantile_values(df: DataFrame, value: str, probs: list[float]) -> list[float
     row = exact_quantiles(df, value, probs, names).first()
     return [None if row is None else row[n] for n in names]
 
-
-def is_nan(x) -> bool:
-    return isinstance(x, float) and math.isnan(x)
