@@ -99,7 +99,25 @@ def spread(df: DataFrame) -> DataFrame:
 PARSED_TABLES = {"offer_rows", "enroll_sheet", "snapshot_pages"}
 
 
+class MissingColumns(ValueError):
+    """A source lacks columns its schema requires."""
+
+
+def check_columns(spark: SparkSession, path: str, name: str) -> None:
+    """Fail early when the stored file lacks a column of the table's schema.
+
+    With an explicit schema Spark would read an absent column as all NULL; the
+    footer schema (no data read) shows the problem before any job runs.
+    """
+    stored = {f.name for f in spark.read.parquet(path).schema.fields}
+    missing = [f.name for f in SCHEMAS[name].fields if f.name not in stored]
+    if missing:
+        raise MissingColumns(f"{name} at {path} lacks columns: {', '.join(missing)}")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table with its explicit schema (parsed tables spread over cores)."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    check_columns(spark, path, name)
+    df = spark.read.schema(SCHEMAS[name]).parquet(path)
     return spread(df) if name in PARSED_TABLES else df

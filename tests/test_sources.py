@@ -44,3 +44,12 @@ def test_confidence_label(spark):
     df = spark.createDataFrame([(0,), (12,), (None,)], "p int")
     got = [r[0] for r in df.select(confidence_label(F.col("p"), 7.5)).collect()]
     assert got == ["", "±7.5", ""]
+
+
+def test_missing_column_fails_early(spark, sf_dir):
+    import pytest
+    from lotpanel.sources.tables import MissingColumns
+    folder = tempfile.mkdtemp(prefix="lotpanel-missing-")
+    read_table(spark, sf_dir, "scan_responses").drop("body").write.parquet(f"{folder}/scan_responses.parquet")
+    with pytest.raises(MissingColumns, match="body"):
+        read_table(spark, folder, "scan_responses")
