@@ -50,6 +50,7 @@ def test_missing_column_fails_early(spark, sf_dir):
     import pytest
     from lotpanel.sources.tables import MissingColumns
     folder = tempfile.mkdtemp(prefix="lotpanel-missing-")
+    # A damaged copy made up for the test: the table without its body column.
     read_table(spark, sf_dir, "scan_responses").drop("body").write.parquet(f"{folder}/scan_responses.parquet")
     with pytest.raises(MissingColumns, match="body"):
         read_table(spark, folder, "scan_responses")

@@ -91,7 +91,8 @@ def test_demand_merge_replaces_reloaded_periods(spark, sf_dir, duck):
     table = tempfile.mkdtemp(prefix="lotpanel-demand-") + "/t"
     c1 = merge_demand_batch(spark, sheet.filter(code.isin(first)), table).first()
     assert c1.updated == 0 and c1.deleted == 0 and c1.inserted > 0
-    # A reload of one period with its first half of rows: keys of the other half go away.
+    # A reload of one period with half of its rows, made up for the test: keys of the
+    # other half must go away.
     p0 = first[0]
     p0_rows = sheet.filter(code == p0)
     half = p0_rows.filter(F.col("sheet_row") % 2 == 0)
