@@ -38,3 +38,26 @@ def instructor_prior_stats(rows: DataFrame, instructor: str = "instructor",
         .alias("instructor_course_count"),
     )
     return base.join(stats, ["_inst", order], "left").drop("_inst")
+
+
+def instructor_history(rows: DataFrame, instructor: str = "instructor", order: str = "semester_ordinal",
+                       key: str = "course_key", value: str = "cutoff_weight") -> DataFrame:
+    """Per instructor and period: offerings taught, their mean weight, distinct
+    offerings taught so far (this period included) and the mean weight over strictly
+    earlier periods (the point-in-time statistic used as a feature)."""
+    name = ustrip(instructor)
+    known = rows.withColumn("_inst", F.when(name != "", name)).filter(
+        F.col("_inst").isNotNull() & F.col(order).isNotNull())
+    per_period = known.groupBy("_inst", "semester_code", order).agg(
+        F.count(F.lit(1)).alias("offerings"), F.avg(value).alias("mean_weight"),
+        F.sum(value).alias("_sum"), F.count(value).alias("_cnt"))
+    firsts = (known.groupBy("_inst", key).agg(F.min(order).alias(order))
+              .groupBy("_inst", order).agg(F.count(F.lit(1)).alias("_new")))
+    table = per_period.join(firsts, ["_inst", order], "left")
+    w = Window.partitionBy("_inst").orderBy(order)
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    return table.select(
+        F.col("_inst").alias("instructor"), "semester_code", order, "offerings", "mean_weight",
+        F.sum(F.coalesce(F.col("_new"), F.lit(0))).over(upto).cast("long").alias("courses_so_far"),
+        F.try_divide(F.sum("_sum").over(earlier), F.sum("_cnt").over(earlier)).alias("prior_mean_weight"))

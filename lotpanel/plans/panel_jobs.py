@@ -16,6 +16,7 @@ from lotpanel.operators.demand import DEMAND_MART_SQL
 from lotpanel.operators.features import attach_demand, feature_table, non_null_share
 from lotpanel.operators.history import add_demand_history, add_weight_history
 from lotpanel.operators.panel import HISTORY_ROWS_SQL, OFFER_CLEAN_SQL
+from lotpanel.operators.peers import instructor_history as instructor_history_of
 from lotpanel.operators.peers import instructor_prior_stats
 from lotpanel.operators.tiers import add_popularity_tier
 from lotpanel.session import materialize
@@ -120,6 +121,13 @@ def instructor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                     "instructor_avg_cutoff", "instructor_course_count")
 
 
+def instructor_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per instructor and semester: offerings, mean weight, distinct offerings so far
+    and the mean weight over earlier semesters."""
+    joined = attach_demand(history(spark, base_dir, DEMAND_JOIN_COLUMNS), demand(spark, base_dir))
+    return instructor_history_of(joined)
+
+
 def popularity_tier(spark: SparkSession, base_dir: str) -> DataFrame:
     t = add_popularity_tier(history(spark, base_dir, WEIGHT_COLUMNS))
     return t.select("semester_code", "course_key", "course_avg", "popularity_tier")
@@ -237,6 +245,19 @@ FROM r a LEFT JOIN r b ON a.inst = b.inst AND b.semester_ordinal < a.semester_or
 GROUP BY a.semester_code, a.course_key, a.inst
 """
 
+INSTRUCTOR_HISTORY_SQL = f"""
+WITH r AS (SELECT semester_code, course_key, semester_ordinal, cutoff_weight,
+                  nullif({q.strip('instructor')}, '') AS inst FROM ({JOINED_HISTORY_SQL})),
+p AS (SELECT inst, semester_code, semester_ordinal, count(*) AS offerings, avg(cutoff_weight) AS mean_weight
+      FROM r WHERE inst IS NOT NULL GROUP BY inst, semester_code, semester_ordinal)
+SELECT p.inst AS instructor, p.semester_code, p.semester_ordinal, p.offerings, p.mean_weight,
+       (SELECT count(DISTINCT course_key) FROM r b WHERE b.inst = p.inst AND b.semester_ordinal <= p.semester_ordinal)
+         AS courses_so_far,
+       (SELECT avg(cutoff_weight) FROM r b WHERE b.inst = p.inst AND b.semester_ordinal < p.semester_ordinal)
+         AS prior_mean_weight
+FROM p
+"""
+
 POPULARITY_TIER_SQL = f"""
 WITH p AS ({HISTORY_ROWS_SQL}),
 a AS (SELECT semester_code, course_key, avg(cutoff_weight) OVER (PARTITION BY course_key) AS course_avg FROM p),

@@ -20,6 +20,8 @@ CASES = [
     ("weight_trend_slope", pj.weight_trend_slope, pj.WEIGHT_TREND_SLOPE_SQL, ["semester_code", "course_key"]),
     ("demand_history_features", pj.demand_history_features, pj.DEMAND_HISTORY_SQL, ["semester_code", "course_key"]),
     ("instructor_prior_stats", pj.instructor_stats, pj.INSTRUCTOR_PRIOR_STATS_SQL, ["semester_code", "course_key"]),
+    ("instructor_history", pj.instructor_history, pj.INSTRUCTOR_HISTORY_SQL,
+     ["instructor", "semester_code"]),
     ("popularity_tier", pj.popularity_tier, pj.POPULARITY_TIER_SQL, ["semester_code", "course_key"]),
     ("time_slot_features", pj.time_slot_features, pj.TIME_SLOT_FEATURES_SQL, ["semester_code", "course_key"]),
     ("feature_mart", pj.feature_mart, pj.FEATURE_MART_SQL, ["semester_code", "course_key"]),
