@@ -12,10 +12,10 @@ from lotpanel.functions.slots import is_prime_time, num_time_slots
 from lotpanel.functions.text import ustrip
 from lotpanel.operators import demand as dm
 from lotpanel.operators import panel as pn
-from lotpanel.operators.demand import DEMAND_MART_SQL
+from lotpanel.operators.demand import CLEAN_SHEET_SQL, DEMAND_MART_SQL
 from lotpanel.operators.features import attach_demand, feature_table, non_null_share
 from lotpanel.operators.history import add_demand_history, add_weight_history
-from lotpanel.operators.panel import HISTORY_ROWS_SQL, OFFER_CLEAN_SQL
+from lotpanel.operators.panel import CLEAN_ROWS_SQL, HISTORY_ROWS_SQL, OFFER_CLEAN_SQL
 from lotpanel.operators.peers import instructor_history as instructor_history_of
 from lotpanel.operators.peers import instructor_prior_stats
 from lotpanel.operators.tiers import add_popularity_tier
@@ -308,3 +308,20 @@ FROM h JOIN j USING (semester_code, course_key) JOIN wh USING (semester_code, co
      JOIN dh USING (semester_code, course_key) JOIN ip USING (semester_code, course_key)
      JOIN pt USING (semester_code, course_key) JOIN ts USING (semester_code, course_key)
 """
+
+OFFER_CLEAN_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM offer_rows) AS raw_rows,
+       (SELECT count(*) FROM offer_rows) - (SELECT count(*) FROM (SELECT DISTINCT * FROM offer_rows)) AS exact_repeats,
+       (SELECT count(*) FROM ({CLEAN_ROWS_SQL})) - (SELECT count(*) FROM ({OFFER_CLEAN_SQL})) AS superseded,
+       (SELECT count(*) FROM ({OFFER_CLEAN_SQL})) AS panel_rows
+"""
+
+DEMAND_MART_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM enroll_sheet) AS sheet_rows,
+       (SELECT count(*) FROM enroll_sheet WHERE NOT coalesce(capacity_limit > 0, false)) AS removed_by_capacity,
+       (SELECT count(*) FROM ({CLEAN_SHEET_SQL}) WHERE capacity_limit > 0) - (SELECT count(*) FROM ({DEMAND_MART_SQL}))
+         AS removed_by_dedup,
+       (SELECT count(*) FROM ({DEMAND_MART_SQL})) AS kept
+"""
+
+OFFER_DEMAND_MATCH_COUNTS_SQL = f"SELECT sum(matched) AS matched, count(*) AS total FROM ({OFFER_DEMAND_JOIN_SQL})"

@@ -25,6 +25,9 @@ CASES = [
     ("popularity_tier", pj.popularity_tier, pj.POPULARITY_TIER_SQL, ["semester_code", "course_key"]),
     ("time_slot_features", pj.time_slot_features, pj.TIME_SLOT_FEATURES_SQL, ["semester_code", "course_key"]),
     ("feature_mart", pj.feature_mart, pj.FEATURE_MART_SQL, ["semester_code", "course_key"]),
+    ("offer_clean_counts", pj.offer_clean_counts, pj.OFFER_CLEAN_COUNTS_SQL, None),
+    ("demand_mart_counts", pj.demand_mart_counts, pj.DEMAND_MART_COUNTS_SQL, None),
+    ("offer_demand_match_counts", pj.offer_demand_match_counts, pj.OFFER_DEMAND_MATCH_COUNTS_SQL, None),
 ]
 
 
