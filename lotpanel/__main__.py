@@ -1,4 +1,4 @@
-"""Run one job over a folder of tables and write its result.
+"""Run one job over a folder of tables and write its result to a new folder.
 
     python -m lotpanel list
     python -m lotpanel run feature_mart /data/tables /data/out/feature_mart [--format parquet|csv]
@@ -21,7 +21,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a job and write its result")
     run.add_argument("job")
     run.add_argument("base_dir", help="folder holding <table>.parquet inputs")
-    run.add_argument("out", help="output folder")
+    run.add_argument("out", help="output folder (must not exist yet)")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     args = parser.parse_args(argv)
     jobs = catalogue()
@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = SparkSession.builder.appName(f"lotpanel-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.base_dir)
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", True).csv(args.out)
     else:

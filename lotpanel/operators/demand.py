@@ -76,7 +76,7 @@ def demand_mart_counts(sheet: DataFrame) -> DataFrame:
 
 
 def write_demand(demand: DataFrame, path: str) -> None:
-    demand.write.mode("overwrite").partitionBy("semester_code").parquet(path)
+    demand.write.mode("errorifexists").partitionBy("semester_code").parquet(path)
 
 
 def demand_period_counts(sheet: DataFrame) -> DataFrame:

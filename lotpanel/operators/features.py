@@ -90,4 +90,4 @@ def non_null_share(features: DataFrame) -> DataFrame:
 
 
 def write_features(features: DataFrame, path: str) -> None:
-    features.write.mode("overwrite").partitionBy("semester_code").parquet(path)
+    features.write.mode("errorifexists").partitionBy("semester_code").parquet(path)

@@ -73,7 +73,7 @@ def write_status_log(status: DataFrame, path: str) -> None:
     order = F.col("ayearsms").try_cast("decimal(38,0)")
     (status.select(*PROBE_STATUS_COLUMNS)
      .orderBy(order.asc_nulls_last(), F.col("ayearsms"), F.col("probe_id"))
-     .write.mode("overwrite").parquet(path))
+     .write.mode("errorifexists").parquet(path))
 
 
 def scan_coverage(probes: DataFrame, grid: list[str] = GRID) -> DataFrame:

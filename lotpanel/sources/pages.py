@@ -105,4 +105,4 @@ def rows_per_semester(offers: DataFrame) -> DataFrame:
 
 
 def write_offers(offers: DataFrame, path: str) -> None:
-    offers.write.mode("overwrite").partitionBy("semester_code").parquet(path)
+    offers.write.mode("errorifexists").partitionBy("semester_code").parquet(path)

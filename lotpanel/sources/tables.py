@@ -82,7 +82,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a result as CSV with a header (for hand-off at the edge; Parquet inside)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
