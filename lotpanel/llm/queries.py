@@ -5,16 +5,23 @@ Every function takes (spark, base_dir) and works on the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotpanel.llm import line_dedup, quality, shards
+from lotpanel.llm import line_dedup, packing, quality, shards, token_files
+from lotpanel.session import new_work_dir
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines that at least three documents share, removed from all but one; per document."""
     return line_dedup.drop_shared_lines(_documents(spark, base_dir)).select(
@@ -33,3 +40,18 @@ def byte_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return shards.shard_by_bytes(_documents(spark, base_dir)).select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_file_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents encoded to token files and read back: place, length and checksum of each."""
+    path = new_work_dir(spark, "token-files")
+    token_files.write_tokens(_documents(spark, base_dir), path, _tokenizer())
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens: one row per piece."""
+    return packing.pack(_documents(spark, base_dir), _tokenizer()).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
