@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotpanel.llm import line_dedup, packing, quality, shards, token_files
+from lotpanel.llm import language, line_dedup, packing, quality, shards, token_files, toxicity
 from lotpanel.session import new_work_dir
 
 
@@ -22,6 +22,11 @@ def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _fold(doc_id: Column, folds: int) -> Column:
+    """A stable share of the documents, to keep some out of training."""
+    return F.crc32(doc_id.cast("string")) % folds
+
+
 def shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines that at least three documents share, removed from all but one; per document."""
     return line_dedup.drop_shared_lines(_documents(spark, base_dir)).select(
@@ -55,3 +60,21 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     return packing.pack(_documents(spark, base_dir), _tokenizer()).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = _documents(spark, base_dir)
+    held_out = _fold(F.col("doc_id"), 5) == 0
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = _documents(spark, base_dir)
+    held_out = _fold(F.col("doc_id"), 3) == 1
+    profiles = language.learn_profiles(docs.where(~held_out))
+    return language.identify(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
