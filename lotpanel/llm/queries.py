@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotpanel.llm import language, line_dedup, packing, quality, shards, token_files, toxicity
+from lotpanel.llm import decontamination, language, line_dedup, packing, quality, shards, token_files, toxicity
 from lotpanel.session import new_work_dir
 
 
@@ -78,3 +78,8 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = _fold(F.col("doc_id"), 3) == 1
     profiles = language.learn_profiles(docs.where(~held_out))
     return language.identify(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items found in documents, one row per document and item."""
+    return decontamination.find_leaks(_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
