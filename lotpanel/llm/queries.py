@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotpanel.llm import decontamination, language, line_dedup, packing, quality, shards, token_files, toxicity
+from lotpanel.llm import decontamination, language, line_dedup, near_duplicates, packing, quality, shards, token_files, toxicity
 from lotpanel.session import new_work_dir
 
 
@@ -83,3 +83,8 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items found in documents, one row per document and item."""
     return decontamination.find_leaks(_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shingle count of every document and the group of near duplicates that it belongs to."""
+    return near_duplicates.group_near_duplicates(_documents(spark, base_dir))
