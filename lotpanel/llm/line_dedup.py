@@ -25,6 +25,32 @@ def line_key(line: Column) -> Column:
     return ascii_lower(F.btrim(line, F.lit(WHITE_SPACE)))
 
 
+def shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
+    """Hashes of the lines that each document loses: from_doc, gone; documents without any are left out.
+
+    A line that a third of all documents share is counted per task before the shuffle; in the
+    join that follows, adaptive execution splits its partition.
+    """
+    keys = F.array_distinct(F.transform(F.split("text", "\n", -1), line_key))
+    held = (docs.where("text is not null").select("doc_id", F.explode(keys).alias("key"))
+            .where(F.char_length("key") >= min_chars)
+            .select("doc_id", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")))
+    shared = (held.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("keeper"))
+              .where(F.col("n_docs") >= min_docs).select("h1", "h2", "keeper"))
+    return (held.join(shared, ["h1", "h2"]).where(F.col("doc_id").isNull() | (F.col("doc_id") < F.col("keeper")))
+            .groupBy(F.col("doc_id").alias("from_doc")).agg(F.collect_set("h1").alias("gone")))
+
+
+def kept_lines(text: Column, gone: Column, min_chars: int = 20) -> Column:
+    """The lines of ``text`` in their order, without those whose hash is in ``gone`` (null: none)."""
+    lines = F.split(text, "\n", -1)
+
+    def stays(line: Column) -> Column:
+        key = line_key(line)
+        return (F.char_length(key) < min_chars) | ~F.array_contains(gone, F.xxhash64(key))
+    return F.when(gone.isNull(), lines).otherwise(F.filter(lines, stays))
+
+
 def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """Remove lines whose key has ``min_chars`` code points and occurs in ``min_docs`` documents.
 
@@ -36,31 +62,10 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
       doc_id count as documents of their own but share one decision; a null doc_id is
       smaller than any other.
     * An empty table gives an empty result. Other columns of ``docs`` are not read.
-
-    A line that a third of all documents share is counted per task before the shuffle; in
-    the join that follows, adaptive execution splits its partition.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keys = F.array_distinct(F.transform(F.split("text", "\n", -1), line_key))
-    held = (docs.select("doc_id", F.explode(keys).alias("key"))
-            .where(F.char_length("key") >= min_chars)
-            .select("doc_id", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")))
-    shared = (held.groupBy("h1", "h2")
-              .agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("keeper"))
-              .where(F.col("n_docs") >= min_docs).select("h1", "h2", "keeper"))
-    dropped = (held.join(shared, ["h1", "h2"])
-               .where(F.col("doc_id").isNull() | (F.col("doc_id") < F.col("keeper")))
-               .groupBy(F.col("doc_id").alias("from_doc")).agg(F.collect_set("h1").alias("gone")))
-    lines = F.split("text", "\n", -1)
-    kept = F.when(F.col("gone").isNull(), lines).otherwise(
-        F.filter(lines, lambda line: ~_is_gone(line, min_chars)))
-    return (docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("from_doc")), "left")
-            .select("doc_id", lines.alias("lines"), kept.alias("kept"))
-            .select("doc_id", F.array_join("kept", "\n").alias("kept_text"),
-                    F.size("lines").cast("long").alias("n_lines"),
-                    (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped")))
-
-
-def _is_gone(line: Column, min_chars: int) -> Column:
-    key = line_key(line)
-    return (F.char_length(key) >= min_chars) & F.array_contains(F.col("gone"), F.xxhash64(key))
+    lines = F.size(F.split("text", "\n", -1)).cast("long")
+    return (docs.join(shared_lines(docs, min_chars, min_docs), F.col("doc_id").eqNullSafe(F.col("from_doc")), "left")
+            .select("doc_id", lines.alias("n_lines"), kept_lines(F.col("text"), F.col("gone"), min_chars).alias("kept"))
+            .select("doc_id", F.array_join("kept", "\n").alias("kept_text"), "n_lines",
+                    (F.col("n_lines") - F.size("kept")).alias("n_dropped")))

@@ -36,7 +36,7 @@ def shingle_sets(batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray
             if b - a >= WORDS:
                 yield doc_id, np.unique(grams[a:b - WORDS + 1])
             else:
-                short = h[a:a + 1]
+                short = h[a:min(a + 1, b)]
                 for k in range(a + 1, b):
                     short = mix(short) + h[k]
                 yield doc_id, short
