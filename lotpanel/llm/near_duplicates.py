@@ -22,6 +22,7 @@ from lotpanel.llm.workers import map_batches
 
 WORDS = 5
 _COUNT_GROUP = 2_000_000
+SLOT_BITS = 24
 _DESCRIPTION = "doc_id long, n int, sign1 long, sign2 long, quarters long, prefix array<long>"
 
 
@@ -121,16 +122,42 @@ def _could_link(percent: int) -> Column:
             & (position >= needed) & (large | (sum(quarter[1:], quarter[0]) >= needed)))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _sets_of(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
+    """Shingle sets of the documents in ``doc_ids`` (and of a few others).
+
+    The ids are sent to the tasks as a table of 2**SLOT_BITS bits, whatever their number, so
+    that no text has to be shuffled to find them.
+    """
+    slot = F.xxhash64("doc_id").bitwiseAND((1 << SLOT_BITS) - 1)
+    words = (doc_ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 5).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 31 as int))")).alias("bits")).toArrow())
+    bits = np.zeros(1 << SLOT_BITS - 5, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array(bits[slots >> 5] >> (slots & 31) & 1 == 1))
+            for i in range(0, batch.num_rows, 1000):
+                found = list(shingle_sets(batch.slice(i, 1000)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([d for d, _ in found], pa.int64()),
+                     pa.array([s.astype(np.int64) for _, s in found], pa.list_(pa.int64()))], ["doc_id", "shingles"])
+
+    return map_batches(docs.withColumn("slot", slot), run, "doc_id long, shingles array<long>")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are alike enough."""
+    sets = stage(_sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "candidate-sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
 
 
-def _links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Verified links that connect all documents of ``postings`` that belong together.
+def _groups(postings: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Component of each document in ``postings`` that links with another: node, component.
 
     A shingle shared by m documents stands for m * m / 2 pairs. Most of them are settled by
     comparing all m with one of them: what links is one component, and pairs inside it need no
@@ -163,11 +190,11 @@ def _links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             one = open_rows.groupBy("shingle").agg(F.min_by(F.struct(*fields), order).alias("first")).select(
                 "shingle", "first.*")
             apart = F.col("x.component") != F.col("y.component")
-        pairs = (one.alias("x").join(open_rows.alias("y"), F.col("x.shingle") == F.col("y.shingle"))
+        pairs = stage(one.alias("x").join(open_rows.alias("y"), F.col("x.shingle") == F.col("y.shingle"))
                  .where(apart & _could_link(percent))
                  .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-                 .distinct())
-        links = stage(links.unionByName(_verified(pairs, sets, percent)), "links")
+                 .distinct(), "candidate-pairs")
+        links = stage(links.unionByName(_verified(pairs, docs, percent)), "links")
         groups = components(links)
         if last:
             break
@@ -190,22 +217,12 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, most_common: int =
     sign = ["n", "sign1", "sign2"]
     classes = stage(described.where("n > 0").groupBy(*sign).agg(F.min("doc_id").alias("first")), "set-classes")
     one_each = described.where("n > 0").join(classes.select(F.col("first").alias("doc_id"), *sign), ["doc_id", *sign],
-                                             "left_semi").dropDuplicates(["doc_id"])
-    rows = one_each.select("doc_id", "n", "quarters", F.posexplode("prefix").alias("at", "shingle"))
+                                             "left_semi")
+    rows = one_each.select("doc_id", F.posexplode("prefix").alias("at", "shingle"))
     shared = F.count(F.lit(1)).over(Window.partitionBy("shingle")) > 1
-    postings = stage(rows.withColumn("shared", shared).where("shared").drop("shared"), "postings")
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                found = list(shingle_sets(batch.slice(i, 1000)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([d for d, _ in found], pa.int64()),
-                     pa.array([s.astype(np.int64) for _, s in found], pa.list_(pa.int64()))], ["doc_id", "shingles"])
-
-    wanted = docs.join(postings.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stage(map_batches(wanted, full_sets, "doc_id long, shingles array<long>"), "candidate-sets")
-    found = _links(postings, sets, percent).select(F.col("node").alias("first"), "component")
+    postings = stage(rows.withColumn("shared", shared).where("shared").drop("shared")
+                     .join(described.select("doc_id", "n", "quarters"), "doc_id"), "postings")
+    found = _groups(postings, docs, percent).select(F.col("node").alias("first"), "component")
     return (described.select("doc_id", *sign).join(classes, sign, "left").join(found, "first", "left")
             .select("doc_id", F.col("n").cast("long").alias("n_shingles"),
                     F.coalesce("component", "first", "doc_id").alias("component_id")))
