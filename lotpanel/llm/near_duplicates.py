@@ -9,6 +9,7 @@ sets are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -87,12 +88,12 @@ def _describe(docs: DataFrame, percent: int, common: tuple[np.ndarray, np.ndarra
             rows = []
             for doc_id, s in shingle_sets(batch):
                 n = len(s)
-                count = np.ones(n, np.int64)
+                held_by = np.ones(n, np.int64)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, s), len(known) - 1)
-                    count = np.where(known[at] == s, spread[at], 1)
+                    held_by = np.where(known[at] == s, spread[at], 1)
                 reach = n - -(-percent * n // 100) + 1 if n else 0
-                prefix = s[np.lexsort((s, count))[:reach]].astype(np.int64)
+                prefix = s[np.lexsort((s, held_by))[:reach]].astype(np.int64)
                 quarters = np.minimum(np.bincount((s >> np.uint64(62)).astype(np.int64), minlength=4), 0x7FFF)
                 signs = np.array([mix(s).sum(), np.bitwise_xor.reduce(mix(s + np.uint64(1)))], np.uint64).astype(np.int64)
                 rows.append((doc_id, n, *signs.tolist(), sum(int(q) << 16 * i for i, q in enumerate(quarters)), prefix))
@@ -112,14 +113,18 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _could_link(percent: int) -> Column:
-    """Length, positional and suffix filter for a joined shingle of documents x and y."""
+    """Length, positional and suffix filter for a joined shingle of documents x and y.
+
+    The positional filter takes the shingle for the first one that both share in the common
+    order; for a pair that links, it passes there.
+    """
     x, y = (lambda name: F.col(f"x.{name}")), (lambda name: F.col(f"y.{name}"))
     needed = F.ceil(percent * (x("n") + y("n")) / F.lit(100 + percent) - 1e-9)
-    position = F.least(x("at"), y("at")) + 1 + F.least(x("n") - x("at"), y("n") - y("at")) - 1
+    rest = F.least(x("n") - x("at"), y("n") - y("at"))
     quarter = [F.least(*[F.shiftright(side("quarters"), 16 * i).bitwiseAND(0xFFFF) for side in (x, y)]) for i in range(4)]
     large = F.greatest(x("n"), y("n")) >= 0x7FFF  # their quarters are not exact
     return ((100 * F.least(x("n"), y("n")) >= percent * F.greatest(x("n"), y("n")))
-            & (position >= needed) & (large | (sum(quarter[1:], quarter[0]) >= needed)))
+            & (rest >= needed) & (large | (sum(quarter[1:], quarter[0]) >= needed)))
 
 
 def _sets_of(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
@@ -160,14 +165,14 @@ def _groups(postings: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Component of each document in ``postings`` that links with another: node, component.
 
     A shingle shared by m documents stands for m * m / 2 pairs. Most of them are settled by
-    comparing all m with one of them: what links is one component, and pairs inside it need no
-    look. This is repeated with other documents in the lead while it pays; then every pair
-    between different components is compared, so that no link between them is missed.
+    comparing all m with the one that meets most others: what links is one component, and pairs
+    inside it need no look. This is repeated with other documents in the lead while it pays;
+    then every pair between different components is compared, so that no link is missed.
     """
     links = postings.sparkSession.createDataFrame([], "a long, b long")
     groups = postings.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
     open_before = None
-    for lead in range(12):
+    for lead in count():
         owned = postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
         sizes = owned.groupBy("shingle", "component").count().groupBy("shingle").agg(
@@ -176,7 +181,7 @@ def _groups(postings: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         open_rows = stage(owned.join(sizes.select("shingle", "main"), "shingle"), "open-postings")
         size, pairs_left = (lambda r: (r[0] or 0, r[1] or 0))(
             sizes.agg(F.sum("all"), F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2)).first())
-        last = pairs_left <= 4 * size or pairs_left == open_before
+        last = pairs_left <= 4 * size or (open_before is not None and pairs_left > open_before / 2)
         open_before = pairs_left
         if not size:
             break
@@ -186,7 +191,7 @@ def _groups(postings: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             apart = (F.col("x.component") != F.col("y.component")) & (
                 (F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
         else:
-            order = F.col("doc_id") if not lead else F.xxhash64("doc_id", F.lit(lead))
+            order = F.struct(-F.col("met"), "doc_id") if not lead else F.xxhash64("doc_id", F.lit(lead))
             one = open_rows.groupBy("shingle").agg(F.min_by(F.struct(*fields), order).alias("first")).select(
                 "shingle", "first.*")
             apart = F.col("x.component") != F.col("y.component")
@@ -201,7 +206,7 @@ def _groups(postings: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return groups
 
 
-def group_near_duplicates(docs: DataFrame, percent: int = 80, most_common: int = 500_000) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: int = 80, most_common: int = 2_000_000) -> DataFrame:
     """Component of each document among links of Jaccard similarity ``percent`` / 100 or more.
 
     Words are separated by ASCII white space, with A-Z lower-cased; a document's set holds its
@@ -219,8 +224,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, most_common: int =
     one_each = described.where("n > 0").join(classes.select(F.col("first").alias("doc_id"), *sign), ["doc_id", *sign],
                                              "left_semi")
     rows = one_each.select("doc_id", F.posexplode("prefix").alias("at", "shingle"))
-    shared = F.count(F.lit(1)).over(Window.partitionBy("shingle")) > 1
-    postings = stage(rows.withColumn("shared", shared).where("shared").drop("shared")
+    held_by = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
+    met = F.sum("held_by").over(Window.partitionBy("doc_id"))
+    postings = stage(rows.withColumn("held_by", held_by).where("held_by > 1").withColumn("met", met).drop("held_by")
                      .join(described.select("doc_id", "n", "quarters"), "doc_id"), "postings")
     found = _groups(postings, docs, percent).select(F.col("node").alias("first"), "component")
     return (described.select("doc_id", *sign).join(classes, sign, "left").join(found, "first", "left")
