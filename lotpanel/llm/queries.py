@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotpanel.llm import decontamination, language, line_dedup, near_duplicates, packing, quality, shards, token_files, toxicity
+from lotpanel.llm import decontamination, language, line_dedup, near_duplicates, packing, passages, quality, shards, token_files, toxicity
 from lotpanel.session import new_work_dir
 
 
@@ -88,3 +88,9 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shingle count of every document and the group of near duplicates that it belongs to."""
     return near_duplicates.group_near_duplicates(_documents(spark, base_dir))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes of every document that repeat 50 bytes or more of an earlier one, and what is left."""
+    return passages.drop_repeated_passages(_documents(spark, base_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
