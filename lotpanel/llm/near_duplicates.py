@@ -181,7 +181,7 @@ def _groups(postings: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         open_rows = stage(owned.join(sizes.select("shingle", "main"), "shingle"), "open-postings")
         size, pairs_left = (lambda r: (r[0] or 0, r[1] or 0))(
             sizes.agg(F.sum("all"), F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2)).first())
-        last = pairs_left <= 4 * size or (open_before is not None and pairs_left > open_before / 2)
+        last = open_before is not None and (pairs_left <= 4 * size or pairs_left > open_before / 2)
         open_before = pairs_left
         if not size:
             break
@@ -206,7 +206,7 @@ def _groups(postings: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return groups
 
 
-def group_near_duplicates(docs: DataFrame, percent: int = 80, most_common: int = 2_000_000) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: int = 80, most_common: int = 1_000_000) -> DataFrame:
     """Component of each document among links of Jaccard similarity ``percent`` / 100 or more.
 
     Words are separated by ASCII white space, with A-Z lower-cased; a document's set holds its
