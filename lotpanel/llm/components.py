@@ -9,7 +9,7 @@ from lotpanel.llm.staging import stage
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Component of every linked node: node, component (the smallest node reachable).
+    """Component of linked nodes: node, component (the smallest node reachable, itself left out).
 
     ``links`` has columns a and b. Every round hangs each node's neighbours under the smallest
     of them, first the larger neighbours, then the smaller ones, until only stars are left.
