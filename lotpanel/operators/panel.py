@@ -22,7 +22,6 @@ PANEL_COLUMNS = ["semester_code", "course_key", "semester_ordinal", "department"
                  "section", "course_name", "target_unit", "grade_level", "course_type",
                  "credits", "cutoff_weight", "fetched_at"]
 
-_MAX_LONG = (1 << 63) - 1
 
 
 def course_key(course_id: Column, section: Column, target_unit: Column) -> Column:
@@ -55,9 +54,12 @@ def clean_offer_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def micros_since_epoch(ts: Column) -> Column:
-    """Microseconds of a zone-less timestamp since 1970-01-01 (no time-zone shift)."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+def time_before_epoch(ts: Column) -> Column:
+    """Interval from a zone-less timestamp to 1970-01-01, the smaller the later the timestamp.
+
+    The difference of two zone-less timestamps does not depend on the session's time zone.
+    """
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") - ts.cast("timestamp_ntz")
 
 
 def scrape_preference(fetched_at: str = "fetched_at", snapshot_file: str = "snapshot_file",
@@ -65,7 +67,8 @@ def scrape_preference(fetched_at: str = "fetched_at", snapshot_file: str = "snap
     """Ascending key whose minimum is the winning scrape: latest fetch, then smallest
     file name, then smallest line. Rows without a fetch time lose to every other row."""
     return F.struct(
-        F.coalesce(-micros_since_epoch(F.col(fetched_at)), F.lit(_MAX_LONG)).alias("neg_ts"),
+        F.col(fetched_at).isNull().alias("never_fetched"),
+        time_before_epoch(F.col(fetched_at)).alias("before_epoch"),
         F.col(snapshot_file).alias("file"),
         F.col(line_no).alias("line"),
     )

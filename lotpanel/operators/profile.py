@@ -255,7 +255,7 @@ def weight_density(panel: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     step = (M - m) / (points - 1)
     ks = vals.select("x", "c", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("k"))
     g = m + (F.col("k") - 1) * step
-    contrib = ks.select("k", (F.col("c") * F.exp(-0.5 * F.pow((g - F.col("x")) / h, 2))).alias("v"))
+    contrib = ks.select("k", (F.col("c") * F.exp(-0.5 * F.pow(F.try_divide(g - F.col("x"), h), 2))).alias("v"))
     sums = contrib.groupBy("k").agg(F.sum("v").alias("sv"))
     grid = panel.sparkSession.range(1, points + 1).select(F.col("id").cast("int").alias("k"))
     ok = (n >= 2) & (s > 0)
@@ -287,22 +287,10 @@ def approx_weight_quantiles(panel: DataFrame, accuracy: int = 10000) -> DataFram
                                              enumerate(["q25", "q50", "q75", "q90"])])
 
 
-def hybrid_distinct(rows: DataFrame, group: str, values: list[str], rsd: float = 0.01,
-                    exact_below: int = 200) -> DataFrame:
-    """Approximate distinct counts per group (HyperLogLog++) of several columns in one
-    pass; a group whose estimate is small gets the exact count instead, where sketch
-    collisions would show. Output columns are named after ``values``."""
-    approx = rows.groupBy(group).agg(*[F.approx_count_distinct(v, rsd).alias(f"_a_{v}") for v in values])
-    small_cond = None
-    for v in values:
-        c = F.col(f"_a_{v}") < exact_below
-        small_cond = c if small_cond is None else (small_cond | c)
-    small = approx.filter(small_cond).select(group)
-    sel = rows.join(small, group, "left_semi")
-    exact = sel.groupBy(group).agg(*[F.count_distinct(v).alias(f"_e_{v}") for v in values])
-    out = approx.join(exact, group, "left")
-    cols = []
-    for v in values:
-        a, e = F.col(f"_a_{v}"), F.col(f"_e_{v}")
-        cols.append(F.when(a < exact_below, F.coalesce(e, F.lit(0))).otherwise(a).cast("long").alias(v))
-    return out.select(group, *cols)
+def approx_distinct(rows: DataFrame, group: str, values: list[str], bits: int = 12) -> DataFrame:
+    """Approximate distinct counts of several columns per group, from one pass of theta
+    sketches: exact up to 2**bits values, within a few per cent beyond. Output columns are
+    named after ``values``."""
+    return rows.groupBy(group).agg(*[
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(v, bits)), F.lit(0)).cast("long").alias(v)
+        for v in values])

@@ -15,7 +15,6 @@ from lotpanel.operators import splits as sp
 from lotpanel.operators.history import add_weight_history
 from lotpanel.operators.panel import HISTORY_ROWS_SQL, OFFER_CLEAN_SQL
 from lotpanel.operators.ranking import global_rank
-from lotpanel.operators.tiers import add_popularity_tier
 from lotpanel.plans.app_jobs import joined_history
 from lotpanel.plans.panel_jobs import feature_mart, history, panel
 
@@ -44,12 +43,16 @@ def train_compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gbt_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store.predictions(spark, models(spark, base_dir)).select(
-        "split", "semester_code", "course_key", "cutoff_weight", "gbt_pred")
+    """Held-out rows scored by boosted trees with default settings; only these are trained."""
+    run = store.ensure_part(spark, feature_mart, base_dir, "gbt")
+    return spark.read.parquet(f"{run}/held_out").select(
+        "split", "semester_code", "course_key", "cutoff_weight", tr.clipped("prediction").alias("gbt_pred"))
 
 
 def two_stage_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store.predictions(spark, models(spark, base_dir)).select(
+    """Held-out rows scored by the two-stage model; only its two models are trained."""
+    run = store.ensure_part(spark, feature_mart, base_dir, "two_stage")
+    return tr.two_stage_scores(spark.read.parquet(f"{run}/held_out")).select(
         "split", "semester_code", "course_key", "cutoff_weight", "p_positive", "twostage_pred")
 
 
@@ -78,11 +81,8 @@ def asof_score_listing(spark: SparkSession, base_dir: str, target: str = DEFAULT
                        model_dir: str | None = None) -> DataFrame:
     """Every known offering scored for a target period with the persisted two-stage
     model, ranked by predicted weight."""
-    d = model_dir or models(spark, base_dir)
-    feats = ao.asof_features(joined_history(spark, base_dir), target, with_model_inputs=True)
-    tiers = add_popularity_tier(history(spark, base_dir)).select("course_key", "popularity_tier").distinct()
-    rows = feats.join(tiers, "course_key", "left")
-    scored = tr.score(d, rows, store.train_median(spark, d))
+    d = model_dir or store.ensure_part(spark, feature_mart, base_dir, "two_stage")
+    scored = tr.two_stage_of(d, ao.asof_features(joined_history(spark, base_dir), target, with_model_inputs=True))
     pred = F.rint(F.col("twostage_pred")).cast("int")
     listed = scored.select("course_key", "course_name", pred.alias("predicted_weight"), "actual_weight",
                            (pred - F.col("actual_weight")).alias("error"),

@@ -109,10 +109,10 @@ def approx_weight_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_per_period(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = materialize(panel(spark, base_dir, ["course_id"]))
-    both = pf.hybrid_distinct(p, "semester_code", ["course_key", "course_id"])
-    d = materialize(demand(spark, base_dir).filter(F.col("instructor") != "").select("semester_code", "instructor"))
-    inst = pf.hybrid_distinct(d, "semester_code", ["instructor"])
+    p = panel(spark, base_dir, ["course_id"])
+    both = pf.approx_distinct(p, "semester_code", ["course_key", "course_id"])
+    d = demand(spark, base_dir).filter(F.col("instructor") != "").select("semester_code", "instructor")
+    inst = pf.approx_distinct(d, "semester_code", ["instructor"])
     out = both.join(inst, "semester_code", "left")
     return out.select("semester_code", F.col("course_key").alias("keys"), F.col("course_id").alias("courses"),
                       F.coalesce(F.col("instructor"), F.lit(0)).cast("long").alias("instructors"))

@@ -85,20 +85,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", True).csv(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    Large inputs span many files and row groups and are left as they are; a small
-    unsplittable file would otherwise run all per-row parsing in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-# Tables whose rows carry heavy per-row work (text cleaning, HTML parsing).
-PARSED_TABLES = {"offer_rows", "enroll_sheet", "snapshot_pages"}
-
-
 class MissingColumns(ValueError):
     """A source lacks columns its schema requires."""
 
@@ -116,8 +102,7 @@ def check_columns(spark: SparkSession, path: str, name: str) -> None:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its explicit schema (parsed tables spread over cores)."""
+    """Read one raw table with its explicit schema."""
     path = table_path(base_dir, name)
     check_columns(spark, path, name)
-    df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread(df) if name in PARSED_TABLES else df
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
