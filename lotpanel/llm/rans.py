@@ -55,8 +55,10 @@ class Frequencies:
 
 def encode(tokens: np.ndarray) -> tuple[Frequencies, list[Block]]:
     """Code a non-empty segment of token ids."""
-    symbols, index, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    table = Frequencies.of(symbols, counts)
+    counts = np.bincount(tokens)
+    symbols = np.flatnonzero(counts)
+    table = Frequencies.of(symbols, counts[symbols])
+    index = (np.cumsum(counts > 0) - 1)[tokens]
     blocks = -(-len(tokens) // BLOCK_TOKENS)
     steps = -(-len(tokens) // (blocks * LANES * CHECKPOINTS)) * CHECKPOINTS
     filled = np.full(blocks * steps * LANES, np.argmax(table.share))  # the cheapest symbol fills the end

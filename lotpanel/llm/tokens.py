@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -25,28 +26,38 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.memo = memo
-        self.known: dict[str, bytes] = {"": b""}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.pieces: dict[str, bytes] = {"": b""}  # ids by exact piece
+        self.words: dict[str, bytes] = {}  # ids by what follows a space; a line break stands for itself
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """Ids of each text (null: empty) followed by ``end``, as unsigned 32-bit integers."""
-        pieces = [self._pieces(text or "") for text in texts]
-        if len(self.known) > self.memo:
-            self.known = {"": b""}
-        new = list(set().union(*pieces).difference(self.known))
+        split = [self._split(text or "") for text in texts]
+        if len(self.pieces) + len(self.words) > self.memo:
+            self._forget()
+        self._learn(self.pieces, set().union(*[pieces for pieces, _ in split]), lambda piece: piece)
+        self._learn(self.words, set().union(*[words for _, words in split]),
+                    lambda word: word if word[:1] == "\n" else " " + word)
+        tail, piece, word = np.array([end], "<u4").tobytes(), self.pieces.__getitem__, self.words.__getitem__
+        return [np.frombuffer(b"".join([*map(piece, pieces), *map(word, words), tail]), "<u4") for pieces, words in split]
+
+    def _learn(self, known: dict[str, bytes], found: set[str], written: Callable[[str], str]) -> None:
+        new = list(found.difference(known))
         for i in range(0, len(new), 20_000):
             some = new[i:i + 20_000]
-            for piece, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = np.array(coded.ids, "<u4").tobytes()
-        tail, known = np.array([end], "<u4").tobytes(), self.known
-        return [np.frombuffer(b"".join([known[p] for p in own]) + tail, "<u4") for own in pieces]
+            coded = self.tokenizer.encode_batch_fast(list(map(written, some)), add_special_tokens=False)
+            known.update((key, np.array(c.ids, "<u4").tobytes()) for key, c in zip(some, coded))
 
     @staticmethod
-    def _pieces(text: str) -> list[str]:
-        if any(space + " " in text for space in (SPACES if not text.isascii() else SPACES[:10])) \
-                or any(space + "\n" in text for space in (SPACES if not text.isascii() else SPACES[:10])):
-            return _BEFORE_SPACE.split(text)
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return [first, *[" " + word if word[:1] != "\n" else word for word in rest]]
+    def _split(text: str) -> tuple[list[str], list[str]]:
+        """Pieces to take as they are, then words that a space or line break precedes."""
+        spaces = SPACES[:10] if text.isascii() else SPACES
+        if any(space + " " in text or space + "\n" in text for space in spaces):
+            return _BEFORE_SPACE.split(text), []
+        words = text.replace("\n", " \n").split(" ")
+        return words[:1], words[1:]
 
 
 @lru_cache(maxsize=2)
