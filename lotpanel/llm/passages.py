@@ -2,9 +2,10 @@
 
 A suffix array would sort the suffix at every byte. Here only a sample of suffixes is sorted,
 and what holds for them is carried over to the bytes between. The sample depends on content
-alone: each string of ``length`` bytes is filed under the smallest of the hashes inside it,
-its anchor, so equal strings share an anchor wherever they stand. Spark's external sort brings
-the strings of an anchor together, earliest document first; they may outgrow memory.
+alone: the smallest of the hashes inside a string of ``length`` bytes is its anchor, and the
+string is filed under the anchor and the bytes beside it, on the side where it reaches further.
+So equal strings share a key wherever they stand. Spark's external sort brings the strings of a
+key together, earliest document first; they may outgrow memory.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from lotpanel.llm.staging import stage
 from lotpanel.llm.words import mix
 from lotpanel.llm.workers import map_batches
 
-ANCHOR = 16
+ANCHOR = 8
 TABLE_BITS = 26
 _GROUP_BYTES = 2_000_000
 
@@ -34,28 +35,27 @@ def _eights(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from each position on."""
-    eights = _eights(data)
-    n = len(data) - length + 1
-    out = mix(eights[:max(n, 0)])
+def _string_hashes(eights: np.ndarray, begins: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each of ``begins`` on."""
+    out = mix(eights[begins])
     for at in [*range(8, length - 8, 8), length - 8]:
-        out = mix(out ^ eights[at:at + n])
+        out = mix(out ^ eights[begins + at])
     return out
 
 
 class Runs:
-    """Neighbouring strings of some texts that share an anchor: text, first byte, bytes, anchor hash."""
+    """Neighbouring strings of some texts that share a key: text, first byte, bytes, key."""
 
     def __init__(self, texts: list[bytes], length: int):
         sizes = np.array([len(t) for t in texts])
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.begins = np.cumsum(sizes) - sizes
         self.text = self.first = self.size = np.empty(0, np.int64)
-        self.anchor = np.empty(0, np.uint64)
+        self.key = np.empty(0, np.uint64)
         if len(self.data) < length:
             return
-        hashes = _string_hashes(self.data, ANCHOR)
+        eights = _eights(self.data)
+        hashes = mix(eights)
         least, at, width = hashes, np.arange(len(hashes), dtype=np.int32), 1
         while width < length - ANCHOR + 1:  # smallest hash and its place, over windows of doubling width
             step = min(width, length - ANCHOR + 1 - width)
@@ -66,10 +66,13 @@ class Runs:
         whole = owner[:len(at)] == owner[length - 1:]
         at, starts = at[whole], np.flatnonzero(whole)
         owner = owner[starts]
-        new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (owner[1:] != owner[:-1])])) if len(at) else at
+        beside = (length - ANCHOR) // 2
+        left = at - starts >= beside
+        new = np.flatnonzero(np.concatenate([[len(at) > 0], (at[1:] != at[:-1]) | (left[1:] != left[:-1])
+                                             | (owner[1:] != owner[:-1])])[:len(at)])
         self.text, self.first = owner[new], starts[new]
         self.size = np.diff(np.append(new, len(at))) + length - 1
-        self.anchor = hashes[at[new]]
+        self.key = _string_hashes(eights, at[new] - beside * left[new], ANCHOR + beside)
 
 
 def _runs_of(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, Runs]]:
@@ -83,12 +86,12 @@ def _runs_of(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, R
             first, size = i, 0
 
 
-def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
-    """A table of 2**TABLE_BITS bits, set where an anchor occurs in two documents or more."""
+def _repeated_keys(docs: DataFrame, length: int) -> np.ndarray:
+    """A table of 2**TABLE_BITS bits, set where a key occurs in two documents or more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, runs in _runs_of(batch, length):
-                slot = (runs.anchor >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                slot = (runs.key >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(ids[runs.text])], ["slot", "doc_id"])
 
     shared = (map_batches(docs, run, "slot int, doc_id long").groupBy("slot")
@@ -103,41 +106,41 @@ def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
 
 def _repeats(docs: DataFrame, length: int) -> DataFrame:
     """Stretches made of strings that an earlier document holds: doc_id, begin, end."""
-    table = _repeated_anchors(docs, length)
+    table = _repeated_keys(docs, length)
 
     def shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, runs in _runs_of(batch, length):
-                place = (runs.anchor >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+                place = (runs.key >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
                 kept = np.flatnonzero(table[place >> 5] >> (place & 31).astype(np.uint32) & 1)
                 data, first = runs.data.tobytes(), runs.first[kept]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(runs.anchor[kept].view(np.int64)), pa.array(ids[runs.text[kept]]),
+                    pa.array(runs.key[kept].view(np.int64)), pa.array(ids[runs.text[kept]]),
                     pa.array((first - runs.begins[runs.text[kept]]).astype(np.int64)),
                     pa.array([data[a:a + n] for a, n in zip(first.tolist(), runs.size[kept].tolist())], pa.binary())],
-                    ["anchor", "doc_id", "begin", "bytes"])
+                    ["key", "doc_id", "begin", "bytes"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Strings seen under the anchor that goes on into the next batch, and their first documents.
-        seen, seen_in, open_anchor = np.empty(0, np.uint64), np.empty(0, np.int64), None
+        # Strings seen under the key that goes on into the next batch, and their first documents.
+        seen, seen_in, open_key = np.empty(0, np.uint64), np.empty(0, np.int64), None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            anchors, ids, begins = (batch.column(i).to_numpy() for i in range(3))
+            keys, ids, begins = (batch.column(i).to_numpy() for i in range(3))
             texts = batch.column(3).to_pylist()
             sizes = np.array([len(t) for t in texts])
             strings = sizes - length + 1
             row = np.repeat(np.arange(len(texts)), strings)
             inside = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
-            hashes = _string_hashes(np.frombuffer(b"".join(texts), np.uint8), length)[
-                np.repeat(np.cumsum(sizes) - sizes, strings) + inside]
-            if anchors[0] != open_anchor:
+            hashes = _string_hashes(_eights(np.frombuffer(b"".join(texts), np.uint8)),
+                                    np.repeat(np.cumsum(sizes) - sizes, strings) + inside, length)
+            if keys[0] != open_key:
                 seen, seen_in = seen[:0], seen_in[:0]
             owners = np.concatenate([seen_in, ids[row]])
             known, first, back = np.unique(np.concatenate([seen, hashes]), return_index=True, return_inverse=True)
             repeated = owners[first][back[len(seen):]] < ids[row]
-            open_anchor = anchors[-1]
-            last = np.concatenate([np.full(len(seen), anchors[0] == open_anchor), anchors[row] == open_anchor])
+            open_key = keys[-1]
+            last = np.concatenate([np.full(len(seen), keys[0] == open_key), keys[row] == open_key])
             seen, seen_in = known[last[first]], owners[first][last[first]]
             hit = np.flatnonzero(repeated)
             edge = np.flatnonzero(np.concatenate([[True], (np.diff(hit) > 1) | (np.diff(row[hit]) > 0)])) if len(hit) else hit
@@ -146,8 +149,8 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
                 pa.array(ids[row[low]]), pa.array(begins[row[low]] + inside[low]),
                 pa.array(begins[row[high]] + inside[high] + length)], ["doc_id", "begin", "end"])
 
-    rows = map_batches(docs, shared_runs, "anchor long, doc_id long, begin long, bytes binary")
-    in_order = rows.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    rows = map_batches(docs, shared_runs, "key long, doc_id long, begin long, bytes binary")
+    in_order = rows.repartition("key").sortWithinPartitions("key", "doc_id")
     return map_batches(in_order, find, "doc_id long, begin long, end long")
 
 
