@@ -4,8 +4,11 @@ A suffix array would sort the suffix at every byte. Here only a sample of suffix
 and what holds for them is carried over to the bytes between. The sample depends on content
 alone: the smallest of the hashes inside a string of ``length`` bytes is its anchor, and the
 string is filed under the anchor and the bytes beside it, on the side where it reaches further.
-So equal strings share a key wherever they stand. Spark's external sort brings the strings of a
-key together, earliest document first; they may outgrow memory.
+So equal strings share a key wherever they stand.
+
+Spark's external sort brings neighbouring strings of a key together as one run, earliest document
+first; they may outgrow memory. Most runs equal an earlier one as a whole, which their hashes
+tell. Only where runs of a key differ are their bytes fetched and compared string by string.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from lotpanel.llm.words import mix
 from lotpanel.llm.workers import map_batches
 
 ANCHOR = 8
-TABLE_BITS = 26
+_SIZE_BITS = 16  # a place is the first byte of a stretch, then its size in so many bits
 _GROUP_BYTES = 2_000_000
 
 
@@ -44,17 +47,16 @@ def _string_hashes(eights: np.ndarray, begins: np.ndarray, length: int) -> np.nd
 
 
 class Runs:
-    """Neighbouring strings of some texts that share a key: text, first byte, bytes, key."""
+    """Neighbouring strings of some texts that share a key: text, place in it, key, hash of the content."""
 
     def __init__(self, texts: list[bytes], length: int):
         sizes = np.array([len(t) for t in texts])
-        self.data = np.frombuffer(b"".join(texts), np.uint8)
-        self.begins = np.cumsum(sizes) - sizes
-        self.text = self.first = self.size = np.empty(0, np.int64)
-        self.key = np.empty(0, np.uint64)
-        if len(self.data) < length:
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        self.text = self.place = np.empty(0, np.int64)
+        self.key = self.content = np.empty(0, np.uint64)
+        if len(data) < length:
             return
-        eights = _eights(self.data)
+        eights = _eights(data)
         hashes = mix(eights)
         least, at, width = hashes, np.arange(len(hashes), dtype=np.int32), 1
         while width < length - ANCHOR + 1:  # smallest hash and its place, over windows of doubling width
@@ -70,9 +72,12 @@ class Runs:
         left = at - starts >= beside
         new = np.flatnonzero(np.concatenate([[len(at) > 0], (at[1:] != at[:-1]) | (left[1:] != left[:-1])
                                              | (owner[1:] != owner[:-1])])[:len(at)])
-        self.text, self.first = owner[new], starts[new]
-        self.size = np.diff(np.append(new, len(at))) + length - 1
+        first, more = starts[new], np.diff(np.append(new, len(at))) - 1
+        self.text = owner[new]
+        self.place = first - (np.cumsum(sizes) - sizes)[self.text] << _SIZE_BITS | more + length
         self.key = _string_hashes(eights, at[new] - beside * left[new], ANCHOR + beside)
+        self.content = mix(_string_hashes(eights, first, length) + more.astype(np.uint64)) ^ _string_hashes(
+            eights, first + more, length)  # the first and the last string cover the run
 
 
 def _runs_of(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, Runs]]:
@@ -86,39 +91,62 @@ def _runs_of(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, R
             first, size = i, 0
 
 
-def _repeated_keys(docs: DataFrame, length: int) -> np.ndarray:
-    """A table of 2**TABLE_BITS bits, set where a key occurs in two documents or more."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, runs in _runs_of(batch, length):
-                slot = (runs.key >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(ids[runs.text])], ["slot", "doc_id"])
-
-    shared = (map_batches(docs, run, "slot int, doc_id long").groupBy("slot")
-              .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"))
-    place = F.shiftrightunsigned("slot", 32 - TABLE_BITS)
-    words = (shared.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, place & 31)")).alias("bits")).toArrow())
-    table = np.zeros(1 << TABLE_BITS - 5, np.uint32)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return table
-
-
-def _repeats(docs: DataFrame, length: int) -> DataFrame:
-    """Stretches made of strings that an earlier document holds: doc_id, begin, end."""
-    table = _repeated_keys(docs, length)
+def _compare_runs(docs: DataFrame, length: int) -> DataFrame:
+    """Runs that an earlier document holds as a whole (key null), and those to compare byte by byte.
 
-    def shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Columns are doc_id, place and key. The latter are the first of each content under a key
+    that has several.
+    """
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, runs in _runs_of(batch, length):
-                place = (runs.key >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-                kept = np.flatnonzero(table[place >> 5] >> (place & 31).astype(np.uint32) & 1)
-                data, first = runs.data.tobytes(), runs.first[kept]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(runs.key[kept].view(np.int64)), pa.array(ids[runs.text[kept]]),
-                    pa.array((first - runs.begins[runs.text[kept]]).astype(np.int64)),
-                    pa.array([data[a:a + n] for a, n in zip(first.tolist(), runs.size[kept].tolist())], pa.binary())],
-                    ["key", "doc_id", "begin", "bytes"])
+                    pa.array(runs.key.view(np.int64)), pa.array(runs.content.view(np.int64)),
+                    pa.array(ids[runs.text]), pa.array(runs.place)], ["key", "content", "doc_id", "place"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # First runs of each content under the key that goes on into the next batch; whether they are told already.
+        open_rows, told = np.empty((4, 0), np.int64), False
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.stack([column.to_numpy() for column in batch.columns])
+            if open_rows.shape[1] and open_rows[0, 0] != rows[0, 0]:
+                open_rows, told = open_rows[:, :0], False
+            new = np.arange(open_rows.shape[1] + rows.shape[1]) >= open_rows.shape[1]
+            key, content, doc_id, place = rows = np.concatenate([open_rows, rows], 1)
+            _, first, back = np.unique(content, return_index=True, return_inverse=True)
+            repeated = doc_id[first][back] < doc_id
+            group = np.cumsum(np.diff(key, prepend=key[0]) != 0)
+            several = np.bincount(group[first])[group] > 1
+            out = np.flatnonzero(new & repeated | several & ~repeated & (new | (not told)))
+            yield pa.RecordBatch.from_arrays([pa.array(doc_id[out]), pa.array(place[out]),
+                                              pa.array(key[out], mask=repeated[out])], ["doc_id", "place", "key"])
+            told = bool(several[-1])
+            kept = (group == group[-1]) & ~repeated
+            if told:
+                kept &= np.isin(np.arange(len(key)), first)
+            open_rows = rows[:, kept]
+
+    runs = map_batches(docs, find_runs, "key long, content long, doc_id long, place long")
+    return map_batches(runs.repartition("key").sortWithinPartitions("key", "doc_id"), compare,
+                       "doc_id long, place long, key long")
+
+
+def _compare_strings(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """Stretches of ``runs`` made of strings that an earlier document holds: doc_id, place."""
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 500):
+                some = batch.slice(i, 500)
+                parts = some.column(2).flatten()
+                owner = np.repeat(np.arange(some.num_rows), some.column(2).value_lengths().to_numpy())
+                key, place = (parts.field(k) for k in range(2))
+                texts, at = some.column(1).cast(pa.binary()).to_pylist(), place.to_numpy()
+                begin, size = at >> _SIZE_BITS, at & (1 << _SIZE_BITS) - 1
+                pieces = [texts[o][a:b] for o, a, b in zip(owner.tolist(), begin.tolist(), (begin + size).tolist())]
+                yield pa.RecordBatch.from_arrays([key, some.column(0).take(pa.array(owner)), pa.array(begin),
+                                                  pa.array(pieces, pa.binary())], ["key", "doc_id", "begin", "bytes"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Strings seen under the key that goes on into the next batch, and their first documents.
@@ -145,13 +173,14 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
             hit = np.flatnonzero(repeated)
             edge = np.flatnonzero(np.concatenate([[True], (np.diff(hit) > 1) | (np.diff(row[hit]) > 0)])) if len(hit) else hit
             low, high = hit[edge], hit[np.append(edge[1:], len(hit)) - 1] if len(hit) else hit
+            begin = begins[row[low]] + inside[low]
             yield pa.RecordBatch.from_arrays([
-                pa.array(ids[row[low]]), pa.array(begins[row[low]] + inside[low]),
-                pa.array(begins[row[high]] + inside[high] + length)], ["doc_id", "begin", "end"])
+                pa.array(ids[row[low]]), pa.array(begin << _SIZE_BITS | high - low + length)], ["doc_id", "place"])
 
-    rows = map_batches(docs, shared_runs, "key long, doc_id long, begin long, bytes binary")
-    in_order = rows.repartition("key").sortWithinPartitions("key", "doc_id")
-    return map_batches(in_order, find, "doc_id long, begin long, end long")
+    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("runs"))
+    pieces = map_batches(docs.join(wanted, "doc_id").select("doc_id", "text", "runs"), cut_out,
+                         "key long, doc_id long, begin long, bytes binary")
+    return map_batches(pieces.repartition("key").sortWithinPartitions("key", "doc_id"), find, "doc_id long, place long")
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -161,23 +190,28 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     on what is left. Returns one row per input row: doc_id, kept (the remaining bytes), n_bytes,
     n_removed and n_spans, the number of separate stretches removed.
 
-    Null and empty texts come back empty. A null doc_id is smaller than any other. Rows that
-    repeat an id are one document and must repeat its text. An empty table gives an empty
-    result. Other columns are not read. ``length`` is at least 24.
+    Null and empty texts come back empty. A null doc_id is smaller than any other; the smallest
+    long stands for it and comes back as null. Rows that repeat an id are one document and must
+    repeat its text. An empty table gives an empty result. Other columns are not read. ``length`` is from 24 to 30,000.
     """
     lowest = F.lit(-2 ** 63).cast("long")
-    docs = docs.select(docs.doc_id.cast("long").alias("given_id"), F.coalesce("text", F.lit("")).alias("text"),
-                       F.coalesce(docs.doc_id.cast("long"), lowest).alias("doc_id"))
-    spans = stage(_repeats(docs.select("doc_id", "text").where(F.octet_length("text") >= length), length), "repeats")
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    docs = docs.select(F.coalesce(docs.doc_id.cast("long"), lowest).alias("doc_id"),
+                       F.coalesce("text", F.lit("")).alias("text"))
+    runs = stage(_compare_runs(docs.where(F.octet_length("text") >= length), length), "repeated-runs")
+    # Both joins shuffle the same columns of ``docs``, so that Spark does it once.
+    places = runs.where("key is null").select("doc_id", "place").unionAll(
+        _compare_strings(docs, runs.where("key is not null"), length))
+    places = places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
+            for text, places in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
                 kept, at, removed, stretches = [], 0, 0, 0
                 last = None
-                for begin, end in sorted((s["begin"], min(s["end"], len(text))) for s in spans or []):
+                for place in sorted(places or []):
+                    begin = place >> _SIZE_BITS
+                    end = min(begin + (place & (1 << _SIZE_BITS) - 1), len(text))
                     if last is None or begin > last:
                         kept.append(text[at:begin])
                         stretches += 1
@@ -191,5 +225,6 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                     [batch.column(0), *[pa.array(c, k) for c, k in zip(zip(*rows), [pa.binary()] + [pa.int64()] * 3)]],
                     ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = docs.join(spans, "doc_id", "left").select("given_id", "text", "spans")
-    return map_batches(joined, cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    joined = docs.join(places, "doc_id", "left").select("doc_id", "text", "places")
+    return map_batches(joined, cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long").withColumn(
+        "doc_id", F.nullif("doc_id", lowest))
