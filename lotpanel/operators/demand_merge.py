@@ -2,13 +2,15 @@
 
 A loaded sheet batch holds all rows of some periods. Its periods replace the same
 periods of the table (keys missing from the reload disappear); other periods stay.
-Each load writes one new table version in a single job commit, so readers see the
-table either before or after a load, never half of it; loading the same batch again
-produces an identical version.
+A load writes only the rows of its own periods, into a folder of its own. It counts
+from the moment its list of periods is there, a single file written last, so readers
+see the table either before or after a load, and a load that leaves no rows counts too.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,45 +20,45 @@ from lotpanel.operators.demand import DEMAND_KEY, demand_mart
 
 MERGE_COLUMNS = ["semester_code", "course_id", "target_unit", "instructor", "oversubscription_ratio",
                  "fill_rate", "is_oversubscribed"]
-VERSION = "version"
 
 
-def _versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _loads(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Complete loads, one row per load and period: period, version, load."""
     try:
-        return spark.read.parquet(table_dir)
+        return spark.read.parquet(f"{table_dir}/periods")
     except AnalysisException:
         return None
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int:
-    t = _versions(spark, table_dir)
-    if t is None:
-        return 0
-    v = t.agg(F.max(VERSION)).first()[0]
-    return int(v or 0)
+    loads = _loads(spark, table_dir)
+    return 0 if loads is None else int(loads.agg(F.max("version")).first()[0] or 0)
 
 
 def read_demand_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current demand table (latest version)."""
-    t = _versions(spark, table_dir)
-    if t is None:
+    """The current demand table: of each period, the rows of its latest load."""
+    loads = _loads(spark, table_dir)
+    if loads is None:
         raise FileNotFoundError(f"no demand table at {table_dir}")
-    return t.filter(F.col(VERSION) == current_version(spark, table_dir)).select(*MERGE_COLUMNS)
+    latest = loads.groupBy("period").agg(F.max_by("load", "version").alias("latest"))
+    rows = spark.read.parquet(f"{table_dir}/rows")
+    return rows.join(latest, rows["semester_code"].eqNullSafe(latest["period"]) & (rows["load"] == latest["latest"]),
+                     "left_semi").select(*MERGE_COLUMNS)
 
 
 def merge_demand_batch(spark: SparkSession, sheet_batch: DataFrame, table_dir: str) -> DataFrame:
     """Load one sheet batch; return its inserted / updated / deleted key counts."""
-    v = current_version(spark, table_dir)
-    new = demand_mart(sheet_batch).select(*MERGE_COLUMNS)
-    periods = sheet_batch.select(ustrip("semester_code").alias("semester_code")).distinct()
-    if v:
-        old = _versions(spark, table_dir).filter(F.col(VERSION) == v).select(*MERGE_COLUMNS)
-    else:
-        old = new.limit(0)
-    merged = old.join(periods, "semester_code", "left_anti").unionByName(new)
-    merged.withColumn(VERSION, F.lit(v + 1)).write.mode("append").partitionBy(VERSION).parquet(table_dir)
+    version = current_version(spark, table_dir) + 1
+    load = f"load-{uuid.uuid4().hex}"
+    old = read_demand_table(spark, table_dir) if version > 1 else None
+    demand_mart(sheet_batch).select(*MERGE_COLUMNS).write.parquet(f"{table_dir}/rows/load={load}")
+    new = spark.read.parquet(f"{table_dir}/rows/load={load}")
+    periods = sheet_batch.select(ustrip("semester_code").alias("period")).distinct()
+    periods.select("period", F.lit(version).alias("version"), F.lit(load).alias("load")).coalesce(1) \
+        .write.mode("append").parquet(f"{table_dir}/periods")
 
-    before = old.join(periods, "semester_code", "left_semi")
+    old = new.limit(0) if old is None else old
+    before = old.join(periods, old["semester_code"].eqNullSafe(periods["period"]), "left_semi")
     values = [c for c in MERGE_COLUMNS if c not in DEMAND_KEY]
     o = before.select(*DEMAND_KEY, F.struct(*values).alias("_o"))
     n = new.select(*DEMAND_KEY, F.struct(*values).alias("_n"))
@@ -66,4 +68,4 @@ def merge_demand_batch(spark: SparkSession, sheet_batch: DataFrame, table_dir: s
         F.count_if(F.col("_o").isNull()).alias("inserted"),
         F.count_if(F.col("_o").isNotNull() & F.col("_n").isNotNull() & ~same).alias("updated"),
         F.count_if(F.col("_n").isNull()).alias("deleted"),
-    ).select(F.lit(v + 1).alias("version"), "inserted", "updated", "deleted")
+    ).select(F.lit(version).alias("version"), "inserted", "updated", "deleted")

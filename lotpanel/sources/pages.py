@@ -8,6 +8,10 @@ regular-expression functions, one page per row, so it parallelises over pages.
 
 from __future__ import annotations
 
+import html
+import json
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +28,10 @@ CELL_NAMES = ["semester_code", "department", "course_id", "section", "course_nam
 NUMERIC_CELLS = {"grade_level", "credits", "cutoff_weight"}
 EXTRACT_COLUMNS = ["page_id", "row_no", *CELL_NAMES]
 
-# Named character references decoded in cell text, '&amp;' last so that an escaped
-# reference such as '&amp;lt;' stays literal text.
-ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
-            ("&nbsp;", " "), ("&amp;", "&")]
+# Characters by reference: the names of HTML 5, and the numbers that stand for Windows-1252 bytes.
+REFERENCES = {name[:-1]: text for name, text in html5.items() if name.endswith(";")} | {
+    f"#{n}": html.unescape(f"&#{n};") for n in [0, *range(128, 160)]}
+REFERENCE_PATTERN = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 
 
 def read_snapshot_files(spark, folder: str, pattern: str = "*.html") -> DataFrame:
@@ -50,12 +54,30 @@ def page_kind(file_name: Column, html: Column) -> Column:
             .when(html.contains(NO_DATA_MARK), "no_data").otherwise("data"))
 
 
+def _after_ampersand(part: Column) -> Column:
+    """Text from an ampersand on, given what follows it, with the reference there decoded."""
+    name = F.regexp_extract(part, REFERENCE_PATTERN, 1)
+    number = F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 6), 16, 10)).when(
+        name.startswith("#"), F.substring(name, 2, 7)).cast("int")
+    known = F.try_element_at(F.from_json(F.lit(json.dumps(REFERENCES)), "map<string,string>"),
+                             F.coalesce(F.concat(F.lit("#"), number.cast("string")), name))
+    valid = (number < 0xD800) | number.between(0xE000, 0x10FFFF)
+    coded = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, number)), 8, "0")), "UTF-32")
+    char = F.coalesce(known, coded, F.when(number.isNotNull(), "�"))
+    return F.when((name == "") | char.isNull(), F.concat(F.lit("&"), part)).otherwise(
+        F.concat(char, F.substr(part, F.char_length(name) + 2)))
+
+
+def decode_references(text: Column) -> Column:
+    """Decode character references that end in a semicolon, once: ``&amp;lt;`` gives ``&lt;``."""
+    parts = F.split(text, "&")
+    rest = F.transform(F.slice(parts, 2, F.size(parts)), _after_ampersand)
+    return F.when(text.contains("&"), F.concat(F.get(parts, 0), F.array_join(rest, ""))).otherwise(text)
+
+
 def cell_text(raw: Column) -> Column:
     """Cell text: inner tags removed, character references decoded, whitespace stripped."""
-    t = F.regexp_replace(raw, TAG_PATTERN, "")
-    for ref, ch in ENTITIES:
-        t = F.replace(t, F.lit(ref), F.lit(ch))
-    return ustrip(t)
+    return ustrip(decode_references(F.regexp_replace(raw, TAG_PATTERN, "")))
 
 
 def page_rows(pages: DataFrame) -> DataFrame:
@@ -70,10 +92,10 @@ def page_rows(pages: DataFrame) -> DataFrame:
 
 def extract_offers(pages: DataFrame) -> DataFrame:
     """Typed offering rows of every kept data row (exactly ten cells)."""
-    rows = page_rows(pages).filter(F.size("cells") == CELL_COUNT)
+    rows = page_rows(pages).filter(F.size("cells") == CELL_COUNT).withColumn("texts", F.transform("cells", cell_text))
     cols = []
     for i, name in enumerate(CELL_NAMES):
-        text = cell_text(F.get(F.col("cells"), i))
+        text = F.get(F.col("texts"), i)
         cols.append((parse_number(text) if name in NUMERIC_CELLS else text).alias(name))
     return rows.select("page_id", "row_no", *cols)
 

@@ -1,13 +1,16 @@
 """Probe classification, scan summaries and page extraction."""
 
 import html
+import tempfile
 from html.parser import HTMLParser
 
 import pandas as pd
 import pytest
 
 from frames import assert_same
+from lotpanel.operators.scan import classify_probes, write_status_log
 from lotpanel.plans import scan_jobs as sj
+from lotpanel.sources.pages import decode_references, write_offers
 from lotpanel.sources.tables import read_table
 
 CASES = [
@@ -75,8 +78,7 @@ def brute_extract(pages: pd.DataFrame):
         quality.append((p.page_id, p.file_name, kind, len(rows), len(kept), len(rows) - len(kept)))
         for i, r in enumerate(rows, 1):
             if len(r) == 10:
-                vals = [html.unescape(v) for v in r]
-                out.append((p.page_id, i, *vals[:6], _num(vals[6]), vals[7], _num(vals[8]), _num(vals[9])))
+                out.append((p.page_id, i, *r[:6], _num(r[6]), r[7], _num(r[8]), _num(r[9])))
     cols = ["page_id", "row_no", "semester_code", "department", "course_id", "section", "course_name",
             "target_unit", "grade_level", "course_type", "credits", "cutoff_weight"]
     qcols = ["page_id", "file_name", "kind", "data_rows", "kept_rows", "bad_rows"]
@@ -90,3 +92,23 @@ def test_page_extraction_matches_html_parser(spark, sf_dir, odd_dir, which):
     rows, quality = brute_extract(pages)
     assert_same(sj.offer_extract(spark, base), rows, ["page_id", "row_no"])
     assert_same(sj.page_quality_counts(spark, base), quality, ["page_id"])
+
+
+def test_character_references(spark):
+    # Made up for the test: named, decimal and hexadecimal references, and text that only looks like one.
+    texts = ["", "plain", "a &amp; b", "&amp;lt;", "&lt;&gt;&quot;&apos;&nbsp;|", "&#39;&#x4E2D;&#25991;&#128512;",
+             "&eacute;&hellip;&NotEqualTilde;", "&#128;&#0;&#xD800;&#x110000;", "AT&T & co; &unknown; &", "&&amp;"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in rows.select(decode_references(rows.t)).collect()] == [html.unescape(t) for t in texts]
+
+
+def test_written_tables_read_back(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="lotpanel-written-")
+    offers = sj.offer_extract(spark, sf_dir)
+    write_offers(offers, f"{out}/offers")
+    back = spark.read.parquet(f"{out}/offers")
+    assert back.count() == offers.count() and "semester_code=" in back.inputFiles()[0]
+    status = classify_probes(sj.probes(spark, sf_dir))
+    write_status_log(status, f"{out}/log")
+    codes = [int(r.ayearsms) for r in spark.read.parquet(f"{out}/log").collect() if r.ayearsms and r.ayearsms.isdigit()]
+    assert codes == sorted(codes) and len(codes) > 0

@@ -104,3 +104,15 @@ def test_demand_merge_replaces_reloaded_periods(spark, sf_dir, duck):
     assert (again.inserted, again.updated, again.deleted) == (0, 0, 0)
     expected = duck.execute(f"SELECT {', '.join(MERGE_COLUMNS)} FROM ({DEMAND_MART_SQL})").fetchdf()
     assert_same(read_demand_table(spark, table), expected, ["semester_code", "course_id", "target_unit"])
+
+
+def test_demand_reload_can_empty_the_table(spark, sf_dir):
+    sheet = read_table(spark, sf_dir, "enroll_sheet")
+    sheet = sheet.filter(F.col("semester_code") == sheet.agg(F.max("semester_code")).first()[0])
+    table = tempfile.mkdtemp(prefix="lotpanel-demand-") + "/t"
+    loaded = merge_demand_batch(spark, sheet, table).first()
+    # Made up for the test: the same lines without seats, which the demand table leaves out.
+    full = sheet.withColumns({c: F.lit("0").cast(sheet.schema[c].dataType) for c in ("capacity_limit", "lottery_capacity")})
+    gone = merge_demand_batch(spark, full, table).first()
+    assert gone.deleted == loaded.inserted > 0
+    assert read_demand_table(spark, table).count() == 0
