@@ -1,9 +1,9 @@
 """Find benchmark items that leaked into a corpus.
 
-The test items go into a small inverted index with BM25 weights. Every passage of every
-document is a query against it. Block-max WAND skips items that cannot reach the score asked
-for, and what remains is verified word by word: a leak must hold the item's question and its
-answer.
+The test items go into a small inverted index with BM25 weights, long ones in sections that fit
+into a passage. Every passage of every document is a query against it. Block-max WAND skips
+sections that cannot reach the score asked for, and the items of what remains are verified word
+by word: a leak must hold the item's question and its answer.
 """
 
 from __future__ import annotations
@@ -47,13 +47,16 @@ def _grams(words: np.ndarray, size: int) -> np.ndarray:
 
 
 class ItemIndex:
-    """Inverted index of test items; an item's own text would score 1 against it."""
+    """Inverted index of test items, in sections of up to ``span`` words; a section's own text would score 1."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], span: int = 64):
         parts = [[hash_words([part.encode()], WORD_LIKE)[0] for part in split_item(text)] for _, text in items]
         self.parts = [p for p in parts if len(p[0]) + len(p[1])]
         self.item_ids = [item_id for (item_id, _), p in zip(items, parts) if len(p[0]) + len(p[1])]
-        counted = [np.unique(np.concatenate(p), return_counts=True) for p in self.parts]
+        sections = [np.array_split(np.concatenate(p), -(-(len(p[0]) + len(p[1])) // span)) for p in self.parts]
+        self.n_sections = [len(of_item) for of_item in sections]
+        self.owners = [item for item, n in enumerate(self.n_sections) for _ in range(n)]
+        counted = [np.unique(section, return_counts=True) for of_item in sections for section in of_item]
         self.terms, spread = np.unique(np.concatenate([t for t, _ in counted] or [np.empty(0, np.uint64)]),
                                        return_counts=True)
         rarity = np.log(1 + (len(counted) - spread + 0.5) / (spread + 0.5))
@@ -62,17 +65,17 @@ class ItemIndex:
         self.impacts: list[list[float]] = [[] for _ in self.terms]
         self.block_size = -(-len(counted) // BLOCKS) or 1
         self.block_max = np.zeros((len(self.terms), BLOCKS), np.float32)
-        for item, (terms, counts) in enumerate(counted):
+        for section, (terms, counts) in enumerate(counted):
             at = np.searchsorted(self.terms, terms)
             weight = rarity[at] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * counts.sum() / mean))
-            impacts, block = weight / weight.sum(), item // self.block_size
+            impacts, block = weight / weight.sum(), section // self.block_size
             self.block_max[at, block] = np.maximum(self.block_max[at, block], impacts)
             for term, impact in zip(at.tolist(), impacts.tolist()):
-                self.items[term].append(item)
+                self.items[term].append(section)
                 self.impacts[term].append(impact)
 
     def retrieve(self, terms: list[int], floor: float) -> list[tuple[int, float]]:
-        """All items that score at least ``floor`` for these distinct terms, by block-max WAND."""
+        """All sections that score at least ``floor`` for these distinct terms, by block-max WAND."""
         most, found = self.block_max[terms], []
         for block in np.flatnonzero(most.sum(0) >= floor - SLACK).tolist():
             begin, end = block * self.block_size, (block + 1) * self.block_size
@@ -114,10 +117,21 @@ class ItemIndex:
 
 def _search(index: ItemIndex, words: np.ndarray, passages: Iterator[tuple[int, int, int, int, list[int]]], span: int,
             floor: float, min_overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
-    """Leaks in the given passages: document, item, score and overlaps."""
+    """Leaks in the given passages: document, item, score and overlaps.
+
+    The stretch of text that an item is held against grows with the item, and has room for it on
+    both sides of the section found. Neighbouring passages share the stretch of a long item.
+    """
+    overlaps: dict[tuple[int, int], tuple[float, float]] = {}
     for row, passage, begin, end, terms in passages:
-        for item, score in index.retrieve(terms, floor):
-            question, answer = index.overlap(item, words[max(begin, passage - span):min(end, passage + 3 * span)])
+        for section, score in index.retrieve(terms, floor):
+            item = index.owners[section]
+            length = index.n_sections[item] * span
+            first = passage - (passage - begin) % length
+            if (item, first) not in overlaps:
+                stretch = words[max(begin, first + span - 2 * length):min(end, first + 3 * length)]
+                overlaps[item, first] = index.overlap(item, stretch)
+            question, answer = overlaps[item, first]
             if question >= min_overlap and answer >= min_overlap:
                 yield row, item, score, question, answer
 
@@ -153,10 +167,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, floor: float = 0.5, min_overla
     """Benchmark items found in documents: one row per document and item.
 
     ``items`` has item_id and text. Passages of 2 * ``span`` words start every ``span`` words
-    and cover every whole text. An item is retrieved if the passage reaches ``floor`` of the
-    BM25 score of the item's own text, and is a leak if the text around the passage holds at
-    least ``min_overlap`` of the word runs of its question and of its answer. Returns doc_id,
-    item_id, the best score and both overlaps.
+    and cover every whole text. Items of more than ``span`` words are searched in sections. An
+    item is retrieved if the passage reaches ``floor`` of the BM25 score of a section's own text,
+    and is a leak if the text around the passage holds at least ``min_overlap`` of the word runs
+    of its question and of its answer. Returns doc_id, item_id, the best score of a section and
+    both overlaps.
 
     The index is sent to all tasks. It holds about ``items_per_index`` items; a larger
     benchmark is searched in several passes. Null and empty texts, and items without a word,
@@ -168,7 +183,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, floor: float = 0.5, min_overla
     found = docs.sparkSession.createDataFrame([], LEAK_SCHEMA)
     for i in range(passes):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
-        index = ItemIndex(sorted(((r[0], r[1]) for r in some.collect()), key=lambda r: (r[0] is None, r)))
+        index = ItemIndex(sorted(((r[0], r[1]) for r in some.collect()), key=lambda r: (r[0] is None, r)), span)
         if index.item_ids:
             found = found.unionByName(_leaks_of(docs, index, floor, min_overlap, span))
     return found.groupBy("doc_id", "item_id").agg(*[

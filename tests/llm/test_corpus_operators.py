@@ -213,6 +213,17 @@ def test_leaks(spark, docs, empty):
     assert decontamination.find_leaks(table, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [65, 300, 700, 3000])
+def test_leaks_of_long_items(spark, size):
+    body = " ".join(f"made{i}" for i in range(size))
+    items = spark.createDataFrame([(1, f"{body}\nThe answer to this is number forty two.")], "item_id long, text string")
+    filler = " ".join(f"fill{i}" for i in range(777))
+    docs = spark.createDataFrame([(1, f"{filler} {body} the answer to this is number forty two {filler}"),
+                                  (2, f"{filler} {body} {filler}"), (3, filler)], "doc_id long, text string")
+    assert [tuple(r) for r in decontamination.find_leaks(docs, items).select(
+        "doc_id", "item_id", "question_overlap", "answer_overlap").collect()] == [(1, 1, 1.0, 1.0)]
+
+
 def test_retrieval_finds_all_items_over_the_floor():
     rng = np.random.default_rng(5)
     index = decontamination.ItemIndex([(i, " ".join(f"w{n}" for n in rng.integers(0, 80, 12))) for i in range(300)])
