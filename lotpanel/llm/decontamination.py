@@ -24,6 +24,7 @@ K1, B = 1.2, 0.75
 BLOCKS = 64
 SLACK = 1e-5  # for bounds kept in single precision
 GRAM = 5
+SHORT = 32  # up to so many words, a part is also compared word by word: few changed words break most of its runs
 LEAK_SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 _ANSWER = re.compile(r"\n(?=[^\n]*\S[^\n]*\s*\Z)|(?<=[.?!])\s+(?=[^.?!]*[.?!]?\s*\Z)")
 
@@ -46,6 +47,27 @@ def _grams(words: np.ndarray, size: int) -> np.ndarray:
     return grams
 
 
+def _in_order(part: np.ndarray, words: np.ndarray) -> float:
+    """Share of the steps from word to word of ``part`` that a stretch of ``words`` takes in the same order.
+
+    The stretch is about as long as the part, and words may be changed, missing or added. One
+    word alone makes no step, so a part of two words must be there whole.
+    """
+    size, places = len(part), {}
+    for i, word in enumerate(part.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    at = np.flatnonzero(np.isin(words, part))
+    ends = np.searchsorted(at, at + size + size // 4 + 1)
+    masks, full, most = [places[word] for word in words[at].tolist()], (1 << size) - 1, 0
+    for begin, end in enumerate(ends.tolist()):
+        if min(end - begin, size) > most:
+            row = full  # longest common subsequence, one bit for each word of the part
+            for mask in masks[begin:end]:
+                row = (row + (row & mask) | row & ~mask) & full
+            most = max(most, size - row.bit_count())
+    return max(most - 1, 0) / (size - 1) if size > 1 else float(most)
+
+
 class ItemIndex:
     """Inverted index of test items, in sections of up to ``span`` words; a section's own text would score 1."""
 
@@ -106,6 +128,18 @@ class ItemIndex:
                     found.append((pivot, score))
         return found
 
+    def near_overlap(self, section: int, words: np.ndarray) -> tuple[float, float]:
+        """Shares of a short question and a short answer that ``words`` holds in order; 0 where not compared.
+
+        A question is compared where the item's first section was found, an answer at the last.
+        """
+        item = self.owners[section]
+        ends = (section == 0 or self.owners[section - 1] != item,
+                section == len(self.owners) - 1 or self.owners[section + 1] != item)
+        question, answer = (_in_order(part, words) if here and 0 < len(part) <= SHORT else 0.0
+                            for part, here in zip(self.parts[item], ends))
+        return question, answer
+
     def overlap(self, item: int, words: np.ndarray) -> tuple[float, float]:
         """Shares of the question's and the answer's word runs that ``words`` holds; 1 for an empty part."""
         shares = []
@@ -132,6 +166,9 @@ def _search(index: ItemIndex, words: np.ndarray, passages: Iterator[tuple[int, i
                 stretch = words[max(begin, first + span - 2 * length):min(end, first + 3 * length)]
                 overlaps[item, first] = index.overlap(item, stretch)
             question, answer = overlaps[item, first]
+            if min(question, answer) < 1:
+                near = index.near_overlap(section, words[max(begin, passage - span):min(end, passage + 3 * span)])
+                question, answer = max(question, near[0]), max(answer, near[1])
             if question >= min_overlap and answer >= min_overlap:
                 yield row, item, score, question, answer
 
@@ -170,8 +207,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, floor: float = 0.5, min_overla
     and cover every whole text. Items of more than ``span`` words are searched in sections. An
     item is retrieved if the passage reaches ``floor`` of the BM25 score of a section's own text,
     and is a leak if the text around the passage holds at least ``min_overlap`` of the word runs
-    of its question and of its answer. Returns doc_id, item_id, the best score of a section and
-    both overlaps.
+    of its question and of its answer, or of their words in order if they are short. Returns
+    doc_id, item_id, the best score of a section and both overlaps.
 
     The index is sent to all tasks. It holds about ``items_per_index`` items; a larger
     benchmark is searched in several passes. Null and empty texts, and items without a word,

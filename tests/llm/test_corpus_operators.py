@@ -224,6 +224,24 @@ def test_leaks_of_long_items(spark, size):
         "doc_id", "item_id", "question_overlap", "answer_overlap").collect()] == [(1, 1, 1.0, 1.0)]
 
 
+@pytest.mark.parametrize("size", [3, 4, 5, 6, 9, 13, 20])
+def test_leaks_with_a_changed_word_in_the_answer(size):
+    # Made-up item; the copy differs in the middle word of its answer.
+    question, answer = [f"ask{i}" for i in range(30)], [f"say{i}" for i in range(size)]
+    index = decontamination.ItemIndex([(1, " ".join(question) + "\n" + " ".join(answer))])
+    changed = answer[:size // 2] + ["other"] + answer[size // 2 + 1:]
+
+    def found(words):
+        hashes, offsets = decontamination.hash_words([" ".join(words).encode()], decontamination.WORD_LIKE)
+        passages = decontamination._passages(index, hashes, offsets, 64, 0.5)
+        return bool(list(decontamination._search(index, hashes, passages, 64, 0.5, 0.5)))
+
+    filler = [f"fill{i}" for i in range(100)]
+    assert found(filler + question + changed + filler)
+    assert not found(filler + question + filler)
+    assert not found(filler + question + [w for word in answer for w in (word, *filler[:size])])
+
+
 def test_retrieval_finds_all_items_over_the_floor():
     rng = np.random.default_rng(5)
     index = decontamination.ItemIndex([(i, " ".join(f"w{n}" for n in rng.integers(0, 80, 12))) for i in range(300)])
