@@ -22,14 +22,14 @@ def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
     return docs.join(out, docs["doc_id"] == out["rejected_doc_id"], "left_anti")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str, min_score: float = 0.25) -> DataFrame:
-    """Drop documents whose text is in none of the languages that the labelled ones are in.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Drop documents without a language, that is, without letters.
 
-    That is text without letters, and text whose n-grams are ordered unlike any profile.
+    A low score alone rejects nothing: short texts in a large alphabet share few n-grams with
+    the profile of their own language.
     """
     found = language.identify(docs, language.learn_profiles(docs))
-    return _without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < min_score))
-                    .select("doc_id"))
+    return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -254,6 +254,16 @@ def test_retrieval_finds_all_items_over_the_floor():
         assert {i for i, _ in index.retrieve(terms, 0.4)} == want
 
 
+def test_short_texts_in_a_large_alphabet_are_kept(spark):
+    # Made-up texts: random Chinese characters, frequent ones more often.
+    rng = np.random.default_rng(11)
+    rows = [(i, "".join(chr(0x4E00 + int(n)) for n in 3000 * rng.random(40) ** 3), "zh") for i in range(300)]
+    table = spark.createDataFrame([*rows, (300, "12 + 34 = 46", "zh")], "doc_id long, text string, lang string")
+    scores = [r.score for r in language.identify(table, language.learn_profiles(table)).where("doc_id < 300").collect()]
+    assert min(scores) < 0.25
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()} == set(range(300))
+
+
 def test_pipeline_steps_keep_clean_documents(spark, docs, tmp_path):
     spark.createDataFrame([(1, "An item that no text holds, at least not here.")], "item_id long, text string").write.parquet(
         str(tmp_path / "benchmark.parquet"))
