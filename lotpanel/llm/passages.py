@@ -1,8 +1,8 @@
 """Remove passages that repeat from earlier documents, exact to the byte.
 
-A suffix array would sort the suffix at every byte. Here only a sample of suffixes is sorted,
-and what holds for them is carried over to the bytes between. The sample depends on content
-alone: the smallest of the hashes inside a string of ``length`` bytes is its anchor, and the
+No suffix array is built: it would need a row for every byte, many times the size of the text.
+Equal strings are brought together by hashes instead, so the result is exact unless two hashes
+collide. The smallest of the hashes inside a string of ``length`` bytes is its anchor, and the
 string is filed under the anchor and the bytes beside it, on the side where it reaches further.
 So equal strings share a key wherever they stand.
 
