@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotpanel.llm import decontamination, language, line_dedup, near_duplicates, packing, passages, quality, shards, token_files, toxicity
+from lotpanel.llm import (decontamination, language, line_dedup, manifest, near_duplicates, packing, passages, quality,
+                          shards, token_files, toxicity)
 from lotpanel.session import new_work_dir
 
 
@@ -94,3 +95,16 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes of every document that repeat 50 bytes or more of an earlier one, and what is left."""
     return passages.drop_repeated_passages(_documents(spark, base_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def verified_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merkle manifest of all documents, checked against a copy with a fifth of its texts lower-cased."""
+    docs = _documents(spark, base_dir)
+    about = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    digest = manifest.row_digest(*about, F.col("text"))
+    copy = F.when(_fold(F.col("doc_id"), 5) == 0, manifest.row_digest(*about, line_dedup.ascii_lower(F.col("text"))))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
+    return manifest.prove_rows(docs, digest, offered=F.coalesce(copy, digest)).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        manifest.folded(F.col("offered"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
