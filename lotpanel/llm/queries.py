@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotpanel.llm import (decontamination, language, line_dedup, manifest, near_duplicates, packing, passages, quality,
-                          shards, token_files, toxicity)
+from lotpanel.llm import (decontamination, language, line_dedup, manifest, near_duplicates, packing, passages, phrases,
+                          quality, shards, token_files, toxicity)
 from lotpanel.session import new_work_dir
 
 
@@ -108,3 +108,8 @@ def verified_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
         manifest.folded(F.col("offered"), F.col("proof")).alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language that stand together most firmly, over all documents."""
+    return phrases.mine_phrases(_documents(spark, base_dir))

@@ -31,6 +31,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return (h ^ (h >> np.uint64(29))) * _ODD
 
 
+def hash_spans(data: np.ndarray, inside: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words data[starts[i]:ends[i]]; ``inside`` marks the bytes of all words."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    sizes = ends - starts
+    firsts = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(firsts, sizes)
+    power = np.cumprod(np.full(sizes.max(), _ODD))
+    return mix(np.add.reduceat(_BYTE[data[inside]] * power[place], firsts))
+
+
 def hash_words(texts: list[bytes], in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z lower-cased, and the offset of each text's first word."""
     data = np.frombuffer(b" ".join(texts).lower() + b" ", np.uint8)
@@ -39,13 +50,7 @@ def hash_words(texts: list[bytes], in_word: np.ndarray) -> tuple[np.ndarray, np.
     starts, ends = edges[::2], edges[1::2]
     begins = np.cumsum([0] + [len(t) + 1 for t in texts])
     offsets = np.searchsorted(starts, begins)
-    if not len(starts):
-        return np.empty(0, np.uint64), offsets
-    sizes = ends - starts
-    firsts = np.cumsum(sizes) - sizes
-    place = np.arange(sizes.sum()) - np.repeat(firsts, sizes)
-    power = np.cumprod(np.full(sizes.max(), _ODD))
-    return mix(np.add.reduceat(_BYTE[data[inside]] * power[place], firsts)), offsets
+    return hash_spans(data, inside, starts, ends), offsets
 
 
 def words_of(batch: pa.RecordBatch, in_word: np.ndarray = NOT_SPACE) -> Iterator[Words]:
