@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotpanel.llm import (decontamination, language, line_dedup, manifest, near_duplicates, packing, passages, phrases,
-                          quality, shards, token_files, toxicity)
+                          quality, secrets, shards, token_files, toxicity)
 from lotpanel.session import new_work_dir
 
 
@@ -113,3 +113,13 @@ def verified_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The phrases of each language that stand together most firmly, over all documents."""
     return phrases.mine_phrases(_documents(spark, base_dir))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in all documents: counts of the patterns, and the places of all that was found."""
+    docs = _documents(spark, base_dir)
+    found = secrets.find_secrets(docs, secrets.learn_randomness(secrets.sample_strings(docs)))
+    counts = [F.size(F.filter("base", lambda x: x["kind"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(secrets.PATTERNS)]
+    return found.select("doc_id", *counts, F.sha2(secrets.written(F.col("base")), 256).alias("base_sha256"),
+                        secrets.written(F.array_sort(F.concat("base", "added"))).alias("spans"))
