@@ -74,21 +74,24 @@ def sample_strings(docs: DataFrame, max_texts: int = 20_000, least: int = 8) ->
         chosen.select(F.explode(random).alias("string"), F.lit(True).alias("is_random")))
 
 
-def learn_randomness(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
+def learn_randomness(samples: DataFrame, weight: float = 10.0) -> list[float]:
     """Log-likelihood ratio of every pair of neighbouring characters, from labelled strings.
 
-    Positive values speak for a random string. Only counts of pairs reach the driver. A null
-    string teaches nothing; without samples of a kind, its characters count as evenly spread.
+    Positive values speak for a random string. After a character that was seldom seen, the
+    overall shares of characters count, as much as ``weight`` observations. Only counts of pairs
+    reach the driver. A null string teaches nothing; without samples of a kind, all characters
+    are equally likely there.
     """
     codes = samples.where("string is not null").select(_codes(F.col("string")).alias("codes"), "is_random")
     pairs = codes.select("is_random", F.explode(F.transform("codes", lambda c, i: (
         F.when(i == 0, _START).otherwise(F.get("codes", i - 1)) * _CODES + c))).alias("pair"))
     counts = {(r["is_random"], r["pair"]): r["count"] for r in pairs.groupBy("is_random", "pair").count().collect()}
 
-    def chance(label: bool, before: int) -> list[float]:
-        row = [counts.get((label, before * _CODES + c), 0) + smoothing for c in range(_CODES)]
-        return [log(n / sum(row)) for n in row]
-    return [a - b for before in range(_START + 1) for a, b in zip(chance(True, before), chance(False, before))]
+    def chances(label: bool) -> list[float]:
+        rows = [[counts.get((label, before * _CODES + c), 0) for c in range(_CODES)] for before in range(_START + 1)]
+        found = [sum(column) + 0.5 for column in zip(*rows)]
+        return [log((n + weight * share / sum(found)) / (sum(row) + weight)) for row in rows for n, share in zip(row, found)]
+    return [a - b for a, b in zip(chances(True), chances(False))]
 
 
 def _randomness(string: Column, model: list[float]) -> Column:
