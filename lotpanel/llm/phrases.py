@@ -83,13 +83,15 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return map_batches(texts, run, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
 
 
-def _possible_phrases(texts: DataFrame, totals: dict[str, int], words: BitTable, min_count: int,
-                      longest: int) -> DataFrame:
-    """Keys of all phrases of 2 to ``longest`` words that may occur ``min_count`` times, and some others.
+def _possible_phrases(texts: DataFrame, totals: dict[str, int], parts: BitTable, min_count: int,
+                      shortest: int, longest: int) -> DataFrame:
+    """Keys of all phrases of these lengths that may occur ``min_count`` times, and some others.
 
+    All parts of a frequent phrase are frequent, so only phrases count whose parts of one word
+    less than ``shortest`` are all in ``parts``.
     A shard with a share s of a language's words reports what occurs there more than
-    s * min_count / 2 times, less that allowance. The allowances of all shards add up to
-    min_count / 2 at most, so a frequent phrase still reaches the other half.
+    s * min_count / 4 times, less that allowance. The allowances of all shards add up to
+    min_count / 4 at most, so a frequent phrase still reaches the other three quarters.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard: dict[str, list[np.ndarray]] = {}
@@ -97,7 +99,7 @@ def _possible_phrases(texts: DataFrame, totals: dict[str, int], words: BitTable,
 
         def report() -> Iterator[pa.RecordBatch]:
             for lang, found in shard.items():
-                allowance = min_count * sizes[lang] // (2 * totals[lang])
+                allowance = min_count * sizes[lang] // (4 * totals[lang])
                 keys, n = np.unique(np.concatenate(found), return_counts=True)
                 told = n > allowance
                 yield pa.RecordBatch.from_arrays(
@@ -107,10 +109,10 @@ def _possible_phrases(texts: DataFrame, totals: dict[str, int], words: BitTable,
 
         for batch in batches:
             for group in _groups(batch, longest):
-                frequent = words.may_hold(group.keys[0])
+                frequent = parts.may_hold(group.keys[shortest - 2]) & group.whole[shortest - 2]
                 usable = frequent
-                for k in range(1, longest):
-                    usable = usable[:-1] & frequent[k:]
+                for k in range(shortest - 1, longest):
+                    usable = usable[:-1] & frequent[k - shortest + 2:]
                     taken = usable & group.whole[k]
                     for i, lang in enumerate(group.langs):
                         shard.setdefault(lang, []).append(group.keys[k][taken & (group.lang_of[:len(taken)] == i)])
@@ -121,7 +123,7 @@ def _possible_phrases(texts: DataFrame, totals: dict[str, int], words: BitTable,
         yield from report()
 
     reports = map_batches(texts, run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return reports.where(F.col("n") >= min_count - min_count // 2).select("key")
+    return reports.where(F.col("n") >= min_count - min_count // 4).select("key")
 
 
 def _count_exactly(texts: DataFrame, wanted: BitTable, min_count: int, longest: int) -> DataFrame:
@@ -204,9 +206,11 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, top: in
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     words = stage(_count_words(texts), "phrase-words")
     totals = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    frequent = words.where(F.col("n") >= min_count).select("key")
-    possible = _possible_phrases(texts, totals, BitTable(frequent), min_count, longest)
-    counts = stage(_count_exactly(texts, BitTable(possible.unionByName(frequent)), min_count, longest), "phrase-counts")
+    found = words.where(F.col("n") >= min_count).select("key")
+    for shortest, most in ((2, 2), (3, longest)):  # pairs rule out most longer phrases
+        possible = _possible_phrases(texts, totals, BitTable(found), min_count, shortest, most)
+        found = found.unionByName(stage(possible, "phrases-possible"))
+    counts = stage(_count_exactly(texts, BitTable(found), min_count, longest), "phrase-counts")
 
     left = (_scored(counts).join(_largest_around(counts), ["lang", "phrase"], "left")
             .where(F.col("around").isNull() | (100 * F.col("around") < absorbed_percent * F.col("a"))))
