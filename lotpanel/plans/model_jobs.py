@@ -57,11 +57,12 @@ def two_stage_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hyperparam_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{models(spark, base_dir)}/trials")
+    """Every setting tried and its validation error; trains the tuned model alone."""
+    return spark.read.parquet(f"{store.ensure_part(spark, feature_mart, base_dir, 'tuned')}/trials")
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{models(spark, base_dir)}/importances")
+    return spark.read.parquet(f"{store.ensure_part(spark, feature_mart, base_dir, 'tuned')}/importances")
 
 
 def model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,8 +40,11 @@ def test_trees_get_a_bin_for_every_category(spark):
     assert bins_needed(fit_encoding(rows)) == 81
 
 
-def test_one_changed_weight_changes_the_content_mark(spark):
+def test_a_table_written_again_gets_another_mark(spark, tmp_path):
     rows = spark.createDataFrame([("a", "1"), ("b", "2")], "course_id string, cutoff_weight string")
-    changed = rows.withColumn("cutoff_weight", F.when(F.col("course_id") == "b", "3").otherwise(F.col("cutoff_weight")))
-    assert store.content_mark(rows) == store.content_mark(rows.orderBy(F.desc("course_id")))
-    assert store.content_mark(rows) != store.content_mark(changed)
+    rows.write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    first = store.files_mark(table)
+    assert first == store.files_mark(table.orderBy(F.desc("course_id")))
+    rows.write.mode("append").parquet(str(tmp_path / "t"))
+    assert first != store.files_mark(spark.read.parquet(str(tmp_path / "t")))
