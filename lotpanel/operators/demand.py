@@ -75,10 +75,6 @@ def demand_mart_counts(sheet: DataFrame) -> DataFrame:
     return base.select("*", (n_held - n_kept).alias("removed_by_dedup"), n_kept.alias("kept"))
 
 
-def write_demand(demand: DataFrame, path: str) -> None:
-    demand.write.mode("errorifexists").partitionBy("semester_code").parquet(path)
-
-
 def demand_period_counts(sheet: DataFrame) -> DataFrame:
     """Per period: rows kept, oversubscribed count, mean ratio, median fill, sheet rows."""
     mart = materialize(demand_mart(sheet))

@@ -87,7 +87,3 @@ def non_null_share(features: DataFrame) -> DataFrame:
     long = wide.unpivot("_n", cols, "column_name", "non_null")
     return long.select("column_name", "non_null",
                        F.try_divide(F.col("non_null").cast("double"), F.col("_n")).alias("non_null_share"))
-
-
-def write_features(features: DataFrame, path: str) -> None:
-    features.write.mode("errorifexists").partitionBy("semester_code").parquet(path)

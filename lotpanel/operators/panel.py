@@ -114,11 +114,6 @@ def offer_clean_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_panel(panel: DataFrame, path: str) -> None:
-    """Write the panel table partitioned by semester_code (enables period pruning)."""
-    panel.write.mode("errorifexists").partitionBy("semester_code").parquet(path)
-
-
 def offer_corrections(raw: DataFrame) -> DataFrame:
     """Offerings whose published weight changed between scrapes.
 

@@ -68,12 +68,15 @@ def scan_summary(status: DataFrame) -> DataFrame:
                     "first_code", "last_code", "courses")
 
 
-def write_status_log(status: DataFrame, path: str) -> None:
-    """Write the per-probe status log sorted by code (numeric where possible)."""
+def by_code(status: DataFrame) -> DataFrame:
+    """Probes sorted by code (as a number where possible), then by probe."""
     order = F.col("ayearsms").try_cast("decimal(38,0)")
-    (status.select(*PROBE_STATUS_COLUMNS)
-     .orderBy(order.asc_nulls_last(), F.col("ayearsms"), F.col("probe_id"))
-     .write.mode("errorifexists").parquet(path))
+    return status.orderBy(order.asc_nulls_last(), F.col("ayearsms"), F.col("probe_id"))
+
+
+def write_status_log(status: DataFrame, path: str) -> None:
+    """Write the per-probe status log sorted by code."""
+    by_code(status.select(*PROBE_STATUS_COLUMNS)).write.mode("errorifexists").parquet(path)
 
 
 def scan_coverage(probes: DataFrame, grid: list[str] = GRID) -> DataFrame:
