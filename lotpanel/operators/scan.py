@@ -97,3 +97,21 @@ def scan_latest_status(status: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("probes"),
         F.max(F.col("status") == HAS_DATA).alias("ever_has_data"))
     return g.select("ayearsms", "r.status", "r.num_courses", "r.probed_at", "probes", "ever_has_data")
+
+
+def worklist(status: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per probed code: status of the latest probe, rows on the site, rows in the panel, and what to do.
+
+    'fetch' if the site has more rows, 'retry' if the latest probe got no answer, else 'none'.
+    """
+    latest = F.struct("probed_at", "probe_id")
+    with_data = F.col("status") == HAS_DATA
+    codes = status.groupBy("ayearsms").agg(
+        F.max_by("status", latest).alias("status"),
+        F.max_by(F.when(with_data, F.col("num_courses")), F.when(with_data, latest)).alias("site_rows"))
+    stored = panel.groupBy("semester_code").agg(F.count(F.lit(1)).alias("n"))
+    unanswered = F.col("status").isin("TIMEOUT", "SERVER_ERROR", "SESSION_EXPIRED") | F.col("status").startswith("HTTP_")
+    rows = F.coalesce("n", F.lit(0))
+    return codes.join(stored, codes["ayearsms"] == stored["semester_code"], "left").select(
+        "ayearsms", "status", "site_rows", rows.alias("stored_rows"),
+        F.when(F.col("site_rows") > rows, "fetch").when(unanswered, "retry").otherwise("none").alias("action"))

@@ -1,4 +1,4 @@
-"""Popularity tier: quartile of an entity's all-period mean weight, over rows."""
+"""Popularity tiers: quartiles of an entity's mean weight, over all its rows or earlier ones only."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotpanel.operators.quantiles import quantile_values
 
 TIERS = ["low", "medium", "high", "very_high"]
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def add_course_avg(rows: DataFrame, key: str = "course_key", value: str = "cutoff_weight") -> DataFrame:
@@ -15,6 +16,19 @@ def add_course_avg(rows: DataFrame, key: str = "course_key", value: str = "cutof
     return rows.withColumn("course_avg", F.avg(value).over(Window.partitionBy(key)))
 
 
+def tier_of(value: F.Column, edges: list[float | None]) -> F.Column:
+    """Tier of a value between three quartile edges; a value on an edge belongs to the lower tier."""
+    q = [F.lit(edge).cast("double") for edge in edges]
+    return (F.when(value.isNull(), F.lit(None).cast("string"))
+            .when(value <= q[0], TIERS[0]).when(value <= q[1], TIERS[1]).when(value <= q[2], TIERS[2])
+            .otherwise(TIERS[3]))
+
+
+def prior_tier_edges(train_rows: DataFrame, value: str = "avg_weight_all") -> list[float | None]:
+    """Quartiles of the offerings' mean earlier weight over the training rows; null without any."""
+    return quantile_values(train_rows, value, QUARTILES)
+
+
 def add_popularity_tier(rows: DataFrame, key: str = "course_key",
                         value: str = "cutoff_weight") -> DataFrame:
     """Add ``course_avg`` (entity mean over all its rows) and ``popularity_tier``.
@@ -24,11 +38,5 @@ def add_popularity_tier(rows: DataFrame, key: str = "course_key",
     value per entity). The bounds are right-closed: avg <= q25 is 'low'.
     """
     with_avg = rows if "course_avg" in rows.columns else add_course_avg(rows, key, value)
-    qs = [F.lit(q).cast("double") for q in quantile_values(with_avg, "course_avg", [0.25, 0.5, 0.75])]
-    a = F.col("course_avg")
-    tier = (F.when(a.isNull(), F.lit(None).cast("string"))
-            .when(a <= qs[0], TIERS[0])
-            .when(a <= qs[1], TIERS[1])
-            .when(a <= qs[2], TIERS[2])
-            .otherwise(TIERS[3]))
-    return with_avg.withColumn("popularity_tier", tier)
+    edges = quantile_values(with_avg, "course_avg", QUARTILES)
+    return with_avg.withColumn("popularity_tier", tier_of(F.col("course_avg"), edges))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotpanel.operators import blending as bl
 from lotpanel.operators import evaluation as ev
+from lotpanel.operators import margins as mg
 from lotpanel.operators.longform import as_long, stack
 from lotpanel.sources.tables import read_table
 
@@ -54,6 +56,20 @@ def error_by_history_length(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.error_by_history_length(preds(spark, base_dir), meta(spark, base_dir))
 
 
+def safe_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mg.safe_weights(preds(spark, base_dir))
+
+
+def safe_weight_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of test rows per band for which the safe weight was enough."""
+    return safe_weights(spark, base_dir).groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("sufficient").cast("double")).alias("sufficient_share"))
+
+
+def blend_weight_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bl.blend_weight_search(preds(spark, base_dir))
+
+
 def residual_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.residual_histogram(preds(spark, base_dir))
 
