@@ -23,12 +23,13 @@ def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without a language, that is, without letters.
+    """Drop documents without a language, that is, without letters; a corpus without labels keeps all others.
 
     A low score alone rejects nothing: short texts in a large alphabet share few n-grams with
     the profile of their own language.
     """
-    found = language.identify(docs, language.learn_profiles(docs))
+    labelled = docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None).cast("string"))
+    found = language.identify(docs, language.learn_profiles(labelled))
     return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id"))
 
 

@@ -95,11 +95,13 @@ def learn_profiles(labelled: DataFrame, size: int = 400, texts_per_language: int
     return Profiles(languages, grams, places, size)
 
 
-def closest(text: str | None, profiles: Profiles) -> tuple[str, float]:
+def closest(text: str | None, profiles: Profiles) -> tuple[str | None, float]:
     """The language of a text, and how alike the orders are (1: the same, 0: nothing in common)."""
     own = top_grams(text or "", profiles.size)
-    if not len(own) or not profiles.languages:
+    if not len(own):
         return UNKNOWN, 0.0
+    if not profiles.languages:
+        return None, 0.0
     at = np.minimum(np.searchsorted(profiles.grams, own), len(profiles.grams) - 1)
     places = np.where((profiles.grams[at] == own)[:, None], profiles.places[at], profiles.size)
     out_of_place = np.where(places < profiles.size, np.abs(places - np.arange(len(own))[:, None]), profiles.size).sum(0)
@@ -110,8 +112,8 @@ def closest(text: str | None, profiles: Profiles) -> tuple[str, float]:
 def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """Language of each whole text: doc_id, lang_pred, score (0 to 1), one row per input row.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is every text if no
-    language was learned. Equal distances go to the language first in the alphabet. Rows that
+    A text that is null or has no letter is ``und`` with score 0. If no language was learned, the
+    others have none (null). Equal distances go to the language first in the alphabet. Rows that
     repeat an id are judged one by one; an empty table gives an empty result.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

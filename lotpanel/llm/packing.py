@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from lotpanel.llm.tokens import encoder
+from lotpanel.llm.tokens import TextEncoder
 from lotpanel.llm.workers import map_batches
 
 PIECE_SCHEMA = "sequence_id long, offset long, doc_id long, start long, doc_tokens long, ids binary"
@@ -41,10 +41,14 @@ class Packer:
                 self._merge()
 
     def _place(self, pieces: list[Piece], size: int) -> None:
-        # Moving a window from level h to h + size changes the sum of squares by twice this, plus 2.
+        # Change of the sum of squares when a window moves from level h to h + size.
         change = self.count[size:] - self.count[:self.length - size + 1]
-        change[-1] -= 1  # a full window is no longer counted
-        change[0] = self.count[size] + (0 if size < self.length else -1)
+        # Neither an empty nor a full window is counted, so only one of the two levels changes then:
+        # by 2 * count + 1 for the new level, by 1 - 2 * count for the old one.
+        change = 2 * change + 2
+        change[0] = 2 * self.count[size] + 1 if size < self.length else 0
+        if size < self.length:
+            change[-1] = 1 - 2 * self.count[self.length - size]
         usable = self.count[:self.length - size + 1] > 0
         usable[0] = True  # a new window
         level = self.length - size - int(np.argmin(np.where(usable, change, np.iinfo(np.int64).max)[::-1]))
@@ -112,7 +116,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 1) -> D
     from its partition number, so a task that runs again gives the same rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, packer = encoder(tokenizer), Packer(length)
+        code, packer = TextEncoder(tokenizer), Packer(length)
         sequence = TaskContext.get().partitionId() << 40
 
         def rows() -> pa.RecordBatch:
@@ -131,9 +135,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 1) -> D
                                               ["sequence_id", "offset", "doc_id", "start", "doc_tokens", "ids"])
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                part = batch.slice(i, 1000)
-                for doc_id, ids in zip(part.column(0).to_pylist(), code.encode(part.column(1).to_pylist(), end)):
+            for documents in code.documents(batch, end):
+                for doc_id, ids in documents:
                     packer.add(doc_id, ids)
                 yield rows()
         packer.close()

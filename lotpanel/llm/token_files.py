@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotpanel.llm import rans
-from lotpanel.llm.tokens import encoder
+from lotpanel.llm.tokens import TextEncoder
 from lotpanel.llm.workers import map_batches
 
 SEGMENT_TOKENS = 2_000_000
@@ -52,7 +52,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0) -> No
     A task holds one segment (about two million tokens, or one longer document) at a time.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, part = encoder(tokenizer), TaskContext.get().partitionId()
+        code, part = TextEncoder(tokenizer), TaskContext.get().partitionId()
         doc_ids: list[int | None] = []
         held: list[np.ndarray] = []
         size = segment = before = 0
@@ -65,9 +65,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0) -> No
             return pa.RecordBatch.from_pylist([row], _SEGMENT)
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                some = batch.slice(i, 1000)
-                for doc_id, ids in zip(some.column(0).to_pylist(), code.encode(some.column(1).to_pylist(), end)):
+            for documents in code.documents(batch, end):
+                for doc_id, ids in documents:
                     doc_ids.append(doc_id)
                     held.append(ids)
                     size += len(ids)

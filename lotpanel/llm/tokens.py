@@ -2,67 +2,104 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Unicode white space, which the tokenizer's split pattern treats alike.
-SPACES = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200b)))
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?=\s)")
+SPACES = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200b)))
+_GROUP_BYTES = 8_000_000
+_MARK = "\x01"  # stands between the pieces of a text
+_BEFORE_SPACE = f"([^{SPACES}])([{SPACES}])"
+_BEFORE_SIGN = r"(\pL)([!-/:-@\[-`{-~])"
+
+
+_MARKED = rf"\1{_MARK}\2"
+
+
+def _before_spaces(texts: pa.Array) -> pa.Array:
+    """Mark the borders before white space; texts without two spaces in a row take a faster way."""
+    wide = pc.match_substring_regex(texts, f"[{SPACES}][{SPACES}]")
+    exact = pc.replace_substring_regex(pc.if_else(wide, texts, ""), _BEFORE_SPACE, _MARKED)
+    for space in " \n":
+        texts = pc.replace_substring(texts, space, _MARK + space)
+    return pc.if_else(wide, exact, texts)
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer and remembers the ids of words.
+    """Encodes texts with a byte-level BPE tokenizer, every distinct word of a batch once.
+
+    Such a tokenizer splits a text before any white space that follows another character and
+    before any ASCII sign that follows a letter, and encodes the pieces one by one. So the ids of a text are those of its pieces in turn. A text
+    with the string of a special token is encoded as a whole, as the library treats it apart.
 
-    Such a tokenizer splits a text before any white space that follows another character, and
-    encodes the pieces one by one. So the ids of a text are those of its words in turn, and
-    each distinct word has to be encoded only once. ``memo`` bounds the words remembered.
+    The ids of up to ``memo`` pieces are remembered between batches. One encoder serves one task,
+    so its memory is free when the task ends.
     """
 
-    def __init__(self, path: str, memo: int = 1_000_000):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    def __init__(self, path: str, memo: int = 400_000):
+        self.tokenizer = _tokenizer(path)
+        self.special = [_MARK, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
         self.memo = memo
         self._forget()
 
     def _forget(self) -> None:
-        self.pieces: dict[str, bytes] = {"": b""}  # ids by exact piece
-        self.words: dict[str, bytes] = {}  # ids by what follows a space; a line break stands for itself
+        self.known: dict[str, int] = {}
+        self.sizes = np.empty(0, np.int64)
+        self.ids = np.empty(0, "<u4")
 
-    def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array, end: int) -> list[np.ndarray]:
         """Ids of each text (null: empty) followed by ``end``, as unsigned 32-bit integers."""
-        split = [self._split(text or "") for text in texts]
-        if len(self.pieces) + len(self.words) > self.memo:
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        apart = np.zeros(len(texts), bool)
+        for special in self.special:
+            apart |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        plain = pc.if_else(pa.array(apart), "", texts) if apart.any() else texts
+        split = pc.split_pattern(pc.replace_substring_regex(_before_spaces(plain), _BEFORE_SIGN, _MARKED), _MARK)
+        pieces = split.flatten().dictionary_encode()
+        at = self._learn(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+
+        sizes = self.sizes[at]
+        firsts = (np.cumsum(self.sizes) - self.sizes)[at]
+        until = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(until[-1]) + np.repeat(firsts - until[:-1], sizes)]
+        ends = until[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        tail = np.array([end], "<u4")
+        return [np.concatenate([self._whole(texts[i].as_py()) if apart[i] else ids[a:b], tail])
+                for i, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist()))]
+
+    def documents(self, batch: pa.RecordBatch, end: int) -> Iterator[list[tuple[int | None, np.ndarray]]]:
+        """Documents of a batch (doc_id, text) with their ids, in groups of bounded size."""
+        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).cumsum() // _GROUP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
+        for first, last in zip(cuts, cuts[1:]):
+            part = batch.slice(first, last - first)
+            yield list(zip(part.column(0).to_pylist(), self.encode(part.column(1), end)))
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, found: list[str]) -> np.ndarray:
+        """Where the ids of each piece are kept; pieces not known yet are encoded."""
+        if len(self.known) > self.memo:
             self._forget()
-        self._learn(self.pieces, set().union(*[pieces for pieces, _ in split]), lambda piece: piece)
-        self._learn(self.words, set().union(*[words for _, words in split]),
-                    lambda word: word if word[:1] == "\n" else " " + word)
-        tail, piece, word = np.array([end], "<u4").tobytes(), self.pieces.__getitem__, self.words.__getitem__
-        return [np.frombuffer(b"".join([*map(piece, pieces), *map(word, words), tail]), "<u4") for pieces, words in split]
-
-    def _learn(self, known: dict[str, bytes], found: set[str], written: Callable[[str], str]) -> None:
-        new = list(found.difference(known))
+        new = [piece for piece in found if piece not in self.known]
         for i in range(0, len(new), 20_000):
             some = new[i:i + 20_000]
-            coded = self.tokenizer.encode_batch_fast(list(map(written, some)), add_special_tokens=False)
-            known.update((key, np.array(c.ids, "<u4").tobytes()) for key, c in zip(some, coded))
-
-    @staticmethod
-    def _split(text: str) -> tuple[list[str], list[str]]:
-        """Pieces to take as they are, then words that a space or line break precedes."""
-        spaces = SPACES[:10] if text.isascii() else SPACES
-        if any(space + " " in text or space + "\n" in text for space in spaces):
-            return _BEFORE_SPACE.split(text), []
-        words = text.replace("\n", " \n").split(" ")
-        return words[:1], words[1:]
-
-
-@lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
-    """The encoder of this Python worker; later tasks of the worker use it again."""
-    import os
+            coded = [c.ids for c in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            self.known.update(zip(some, range(len(self.known), len(self.known) + len(some))))
+            self.sizes = np.concatenate([self.sizes, np.array([len(ids) for ids in coded], np.int64)])
+            self.ids = np.concatenate([self.ids, np.array([x for ids in coded for x in ids], "<u4")])
+        return np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> Tokenizer:
+    """The tokenizer itself, which is small, stays with the Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return TextEncoder(path)
+    return Tokenizer.from_file(path)

@@ -5,12 +5,15 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lotpanel.llm import (decontamination, language, line_dedup, near_duplicates, packing, passages, quality, rans,
                           shards, token_files, toxicity)
 from lotpanel.llm.components import components
+from lotpanel.llm.tokens import TextEncoder
 from lotpanel.session import new_work_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -183,7 +186,8 @@ def test_languages(spark, docs, empty):
     got = by_id(language.identify(docs, profiles))
     assert len(got) == len(TEXTS) and {got[i].lang_pred for i in (0, 1, 2)} == {"und"}
     assert all(0 <= r.score <= 1 for r in got.values())
-    assert language.closest("text", language.learn_profiles(empty)) == ("und", 0.0)
+    nothing = language.learn_profiles(empty)
+    assert language.closest("text", nothing) == (None, 0.0) and language.closest("12", nothing) == ("und", 0.0)
 
 
 def test_toxicity_learns_terms_and_pairs(spark, docs, empty):
@@ -264,6 +268,53 @@ def test_short_texts_in_a_large_alphabet_are_kept(spark):
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()} == set(range(300))
 
 
+def test_corpus_without_language_labels_keeps_its_texts(spark):
+    rows = [(1, "Some text.", None), (2, "日本語", None), (3, "12 + 3", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for table in (docs, docs.drop("lang")):
+        kept = corpus_pipeline.keep_known_languages(spark, table, "")
+        assert {r.doc_id for r in kept.collect()} == {1, 2} and kept.columns == table.columns
+
+
+def test_pipeline_on_an_empty_corpus(spark, docs, tmp_path):
+    table = docs.select("doc_id", "text", "lang").limit(0)
+    spark.createDataFrame([(1, "An item.")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, step in corpus_pipeline.STAGES:
+        table = step(spark, table, str(tmp_path))
+    assert table.count() == 0
+
+
+def test_ids_are_those_of_the_library():
+    """Also for texts with the strings of special tokens, odd white space and the mark used inside."""
+    plain = Tokenizer.from_file(TOKENIZER)
+    letters, rng = list("ab \n\t'1.é日\u3000\xa0\x1c\x01"), np.random.default_rng(3)
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "it's  don't 12 345", None, "", "x\r\n\r\n y,  z"]
+    texts += ["".join(rng.choice(letters, rng.integers(0, 20))) for _ in range(3000)]
+    for memo in (10, 400_000):
+        encoder = TextEncoder(TOKENIZER, memo)
+        for _ in range(2):
+            got = encoder.encode(pa.array(texts, pa.string()), 7)
+            assert [ids.tolist() for ids in got] == [
+                [*plain.encode(t or "", add_special_tokens=False).ids, 7] for t in texts]
+
+
+def test_window_that_keeps_the_sum_of_squares_smallest():
+    rng, length = np.random.default_rng(4), 16
+    packer = packing.Packer(length)
+    for _ in range(3000):
+        size = int(rng.integers(1, length + 1))
+        before = packer.count.copy()
+
+        def after(level):
+            count = before.copy()
+            count[level] -= level > 0
+            count[level + size] += level + size < length
+            return (count ** 2).sum()
+        best = min(after(level) for level in range(length - size + 1) if level == 0 or before[level])
+        packer.add(1, np.zeros(size, "<u4"))
+        assert (packer.count ** 2).sum() == best
+
+
 def test_pipeline_steps_keep_clean_documents(spark, docs, tmp_path):
     spark.createDataFrame([(1, "An item that no text holds, at least not here.")], "item_id long, text string").write.parquet(
         str(tmp_path / "benchmark.parquet"))
