@@ -23,8 +23,8 @@ from lotpanel.llm.workers import map_batches
 
 NO_LANGUAGE = "und"
 _GROUP_BYTES = 2_000_000
-_SHARD_WORDS = 2_000_000
-_MOST_HELD = 500_000
+_SHARD_WORDS = 1_000_000
+_MOST_HELD = 100_000
 _BREAK = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 _IN_WORD = ~_BREAK & ~np.isin(np.arange(256), [*b" \t"])
 
