@@ -13,6 +13,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from lotpanel.llm.workers import map_batches
 
 WORDS = 5
 _COUNT_GROUP = 2_000_000
+_PAIR_GROUP = 64
 SLOT_BITS = 24
 _DESCRIPTION = "doc_id long, n int, sign1 long, sign2 long, quarters long, prefix array<long>"
 
@@ -127,8 +129,8 @@ def _could_link(percent: int) -> Column:
             & (rest >= needed) & (large | (sum(quarter[1:], quarter[0]) >= needed)))
 
 
-def _sets_of(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """Shingle sets of the documents in ``doc_ids`` (and of a few others).
+def _texts_of(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
+    """Compressed texts of the documents in ``doc_ids`` (and of a few others).
 
     The ids are sent to the tasks as a table of 2**SLOT_BITS bits, whatever their number, so
     that no text has to be shuffled to find them.
@@ -140,25 +142,38 @@ def _sets_of(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor()
         for batch in batches:
             slots = batch.column(2).to_numpy()
             batch = batch.filter(pa.array(bits[slots >> 5] >> (slots & 31) & 1 == 1))
-            for i in range(0, batch.num_rows, 1000):
-                found = list(shingle_sets(batch.slice(i, 1000)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([d for d, _ in found], pa.int64()),
-                     pa.array([s.astype(np.int64) for _, s in found], pa.list_(pa.int64()))], ["doc_id", "shingles"])
+            packed = [packer.compress(t or b"") for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "packed"])
 
-    return map_batches(docs.withColumn("slot", slot), run, "doc_id long, shingles array<long>")
+    return map_batches(docs.withColumn("slot", slot), run, "doc_id long, packed binary")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are alike enough."""
-    sets = stage(_sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "candidate-sets")
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
+    """The pairs (a, b) whose shingle sets are alike enough.
+
+    Compressed texts travel to the pairs, as they take a fraction of the bytes of their sets.
+    """
+    texts = stage(_texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "candidate-texts")
+    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("packed").alias(f"of_{name}"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacker = zstandard.ZstdDecompressor()
+        for batch in batches:
+            for i in range(0, batch.num_rows, _PAIR_GROUP):
+                rows = batch.slice(i, _PAIR_GROUP)
+                of_a, of_b = ([s for _, s in shingle_sets(pa.RecordBatch.from_arrays(
+                    [rows[name], pa.array([unpacker.decompress(t) for t in rows[f"of_{name}"].to_pylist()], pa.binary())],
+                    ["doc_id", "text"]))] for name in ("a", "b"))
+                both = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(of_a, of_b)]
+                alike = [100 * n >= percent * (len(x) + len(y) - n) for n, x, y in zip(both, of_a, of_b)]
+                yield rows.select(["a", "b"]).filter(pa.array(alike))
+
+    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b"),
+                       run, "a long, b long")
 
 
 def _groups(postings: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
