@@ -8,8 +8,10 @@ Everything that touches documents runs as built-in Spark expressions.
 
 from __future__ import annotations
 
-from math import exp, log
+from math import log
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,34 +80,62 @@ def _covered(windows: Column) -> Column:
                 F.lit(0), lambda a, b: a + b)))
 
 
-def fit_rules(votes: list[tuple[tuple[int, ...], int]], rounds: int = 100,
-              start: float = 0.8, weight: float = 10.0) -> tuple[float, list[float]]:
-    """Share of good documents and accuracy of each rule, from counted vote patterns.
+class Verdict(NamedTuple):
+    """What the votes say of documents, kind by kind: first the good ones, then one kind of fault for each rule."""
+
+    shares: np.ndarray  # of all documents, by kind
+    rates: np.ndarray  # how often each rule votes bad where it votes, by kind and rule
+    fault: np.ndarray  # whether a kind is believed to be a fault
+
+    def p_good(self, votes: np.ndarray) -> np.ndarray:
+        """Probability that documents with these votes (one row each) are good."""
+        return _kinds(votes, self.shares, self.rates)[:, ~self.fault].sum(1)
 
-    ``votes`` holds (votes of all rules, documents with them), a vote being 1, -1 or 0. Rules
-    are taken as better than chance, which tells good from bad; ``weight`` documents at
-    accuracy ``start`` steady a rule that seldom votes.
-    """
-    rules = len(votes[0][0]) if votes else 0
-    share, accuracy = start, [start] * rules
-    for _ in range(rounds):
-        good, total, right, cast = weight * start, weight, [weight * start] * rules, [weight] * rules
-        for pattern, n in votes:
-            p = posterior(pattern, share, accuracy)
-            good, total = good + n * p, total + n
-            for r, vote in enumerate(pattern):
-                if vote:
-                    right[r] += n * (p if vote > 0 else 1 - p)
-                    cast[r] += n
-        share = min(max(good / total, 0.01), 0.99)
-        accuracy = [min(max(a / b, 0.51), 0.99) for a, b in zip(right, cast)]
-    return share, accuracy
 
+def _kinds(votes: np.ndarray, shares: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    fit = np.log(shares) + (votes < 0) @ np.log(rates).T + (votes > 0) @ np.log(1 - rates).T
+    weight = np.exp(fit - fit.max(1, keepdims=True))
+    return weight / weight.sum(1, keepdims=True)
 
-def posterior(pattern: tuple[int, ...], share: float, accuracy: list[float]) -> float:
-    """Probability that a document with these votes is good."""
-    odds = log(share / (1 - share)) + sum(v * log(a / (1 - a)) for v, a in zip(pattern, accuracy))
-    return 1 / (1 + exp(-odds))
+
+def fit_rules(votes: list[tuple[tuple[int, ...], int]], rounds: int = 100, false_alarms: float = 0.01,
+              bear_out: float = 4.0, weight: float = 10.0) -> Verdict:
+    """Learn from counted vote patterns, without labels, which bad votes to believe.
+
+    ``votes`` holds (votes of all rules, documents with them), a vote being 1, -1 or 0. Texts are
+    bad in different ways, so each rule has a kind of fault that it names, in which the other
+    rules vote as they are found to. On good documents a rule votes bad at the rate
+    ``false_alarms``. A kind is believed only if some other rule bears it out: beside the bad votes
+    of the kind's own rule, that one's odds of a bad vote are ``bear_out`` times those in the whole
+    corpus. A rule that votes on its own rejects nothing. ``weight`` documents that vote like the
+    whole corpus steady rules that seldom vote.
+    """
+    patterns, n = np.array([p for p, _ in votes]), np.array([[count] for _, count in votes], float)
+    bad, cast = patterns < 0, patterns != 0
+    rules = patterns.shape[1]
+    own = np.eye(rules, dtype=bool)
+    overall = ((n * bad).sum(0) + weight * false_alarms) / ((n * cast).sum(0) + weight)
+    start = np.vstack([np.full(rules, false_alarms), np.where(own, 0.9, overall)])
+    shares, rates = np.full(rules + 1, 1 / (rules + 1)), start
+    for _ in range(rounds):
+        p = n * _kinds(patterns, shares, rates)
+        shares = (p.sum(0) + 1) / (p.sum() + rules + 1)
+        rates = (p.T @ bad + weight * start) / (p.T @ cast + weight)
+        rates[0] = false_alarms
+        rates[1:][own] = np.maximum(rates[1:][own], 0.5)
+    odds = lambda rate: rate / (1 - rate)
+    beside = ((n * bad).T @ bad + weight * overall) / ((n * bad).T @ cast + weight)
+    borne_out = (odds(np.minimum(beside, 0.999)) >= bear_out * odds(np.minimum(overall, 0.999))) & ~own
+    return Verdict(shares, rates, np.append(False, borne_out.any(1)))
+
+
+def _probability(votes: list[Column], verdict: Verdict) -> Column:
+    """``Verdict.p_good`` as an expression of the vote columns."""
+    kinds = [F.exp(sum((F.when(vote == -1, log(rate)).when(vote == 1, log(1 - rate)).otherwise(0.0)
+                        for vote, rate in zip(votes, rates)), F.lit(log(share))))
+             for share, rates in zip(verdict.shares.tolist(), verdict.rates.tolist())]
+    good = [kind for kind, fault in zip(kinds, verdict.fault) if not fault]
+    return sum(good[1:], good[0]) / sum(kinds[1:], kinds[0])
 
 
 def judge(docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20, keep_from: float = 0.5) -> DataFrame:
@@ -122,11 +152,9 @@ def judge(docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20, ke
     votes = [F.when(F.expr(rule) <= good, 1).when(F.expr(rule) >= bad, -1).otherwise(0).alias(name)
              for name, (rule, good, bad) in RULES.items()]
     measured = stage(measure(docs), "quality-measures")
-    pattern = F.array(*votes)
-    counted = [(tuple(r["votes"]), r["count"]) for r in measured.groupBy(pattern.alias("votes")).count().collect()]
-    share, accuracy = fit_rules(counted)
-    trust = [log(a / (1 - a)) for a in accuracy] or [0.0] * len(RULES)
-    odds = sum((v * w for v, w in zip(votes, trust)), F.lit(log(share / (1 - share))))
+    counted = [(tuple(r["votes"]), r["count"])
+               for r in measured.groupBy(F.array(*votes).alias("votes")).count().orderBy("votes").collect()]
+    p_good = _probability(votes, fit_rules(counted)) if counted else F.lit(1.0)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return (measured.withColumn("base_failed", failed).withColumn("p_good", 1 / (1 + F.exp(-odds)))
+    return (measured.withColumn("base_failed", failed).withColumn("p_good", p_good)
             .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= keep_from)))

@@ -171,9 +171,20 @@ def test_quality_counts(docs, empty):
 def test_rules_that_agree_are_trusted():
     # Two rules that agree, and one that votes at random.
     votes = [((1, 1, 1), 400), ((1, 1, -1), 400), ((-1, -1, 1), 100), ((-1, -1, -1), 100)]
-    share, accuracy = quality.fit_rules(votes)
-    assert accuracy[0] > 0.9 and accuracy[1] > 0.9 and accuracy[2] < 0.7
-    assert quality.posterior((1, 1, -1), share, accuracy) > 0.5 > quality.posterior((-1, -1, 1), share, accuracy)
+    verdict = quality.fit_rules(votes)
+    assert verdict.fault.tolist() == [False, True, True, False]
+    trusted, doubted, good = verdict.p_good(np.array([(-1, -1, 1), (1, 1, -1), (1, 1, 1)]))
+    assert trusted < 0.1 and doubted > 0.9 and good > 0.9
+
+
+def test_votes_reject_what_the_base_rule_keeps(spark):
+    # Made-up texts: clean ones, some with symbols strewn in, and short clean ones.
+    clean = [" ".join(f"word{chr(97 + i % 26)}{chr(97 + k // 8)}{chr(97 + k % 8)}" for k in range(60)) for i in range(300)]
+    strewn = [text.replace(" ", " $$$ ## ") for text in clean[:30]]
+    brief = [" ".join(text.split()[:12]) for text in clean[:30]]
+    rows = [(i, text) for i, text in enumerate(clean + strewn + brief)]
+    got = by_id(quality.judge(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [i for i, r in sorted(got.items()) if not r.base_failed and not r.kept] == list(range(300, 330))
 
 
 def test_languages(spark, docs, empty):
