@@ -9,7 +9,7 @@ pre-aggregated on the map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotpanel.functions import sqltext as q
@@ -138,6 +138,28 @@ def offer_corrections(raw: DataFrame) -> DataFrame:
         F.col("first.at").alias("first_at"), F.col("last.at").alias("last_at"))
 
 
+def panel_versions(raw: DataFrame) -> DataFrame:
+    """Every version of each panel row with the time from which and until which it was valid.
+
+    The panel as of a time C is the panel of the rows fetched until then. A version lasts as long
+    as that panel holds the same values, whatever their fetch time: a scrape that changes nothing
+    starts none, a value that returns after a change does. ``valid_to`` is NULL for the current
+    one. The order of loading and repeated files make no difference; rows without a fetch time
+    were never seen at any time and are left out.
+
+    Scrapes of the same moment are reduced before rows are put in order, so a key has one row
+    per fetch time there.
+    """
+    values = [c for c in PANEL_COLUMNS if c not in ("semester_code", "course_key", "fetched_at")]
+    key = ["semester_code", "course_key"]
+    seen = (clean_offer_rows(raw.where("fetched_at is not null"))
+            .groupBy(*key, F.col("fetched_at").cast("timestamp_ntz").alias("valid_from"))
+            .agg(F.min_by(F.struct(*values), F.struct("snapshot_file", "line_no")).alias("row")))
+    in_time = Window.partitionBy(*key).orderBy("valid_from")
+    changes = seen.withColumn("before", F.lag("row").over(in_time)).where(~F.col("row").eqNullSafe(F.col("before")))
+    return changes.select(*key, "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "row.*")
+
+
 # --- SQL statements of the same results (DuckDB), used as test oracles -------------
 
 CLEAN_ROWS_SQL = f"""
@@ -185,3 +207,14 @@ g AS (
 SELECT semester_code, course_key, versions, first_weight, last_weight, first_at, last_at
 FROM g WHERE nd >= 2
 """
+
+_VERSION_VALUES = ", ".join(c for c in PANEL_COLUMNS if c not in ("semester_code", "course_key", "fetched_at"))
+PANEL_VERSIONS_SQL = f"""
+WITH s AS (SELECT * FROM ({CLEAN_ROWS_SQL}) WHERE fetched_at IS NOT NULL QUALIFY row_number() OVER (
+             PARTITION BY semester_code, course_key, fetched_at ORDER BY snapshot_file, line_no) = 1),
+c AS (SELECT *, row({_VERSION_VALUES}) AS now, lag(row({_VERSION_VALUES})) OVER w AS before, row_number() OVER w AS n
+      FROM s WINDOW w AS (PARTITION BY semester_code, course_key ORDER BY fetched_at))
+SELECT semester_code, course_key, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY semester_code, course_key ORDER BY fetched_at) AS valid_to, {_VERSION_VALUES}
+FROM c WHERE n = 1 OR now IS DISTINCT FROM before
+"""

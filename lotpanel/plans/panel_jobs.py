@@ -15,6 +15,7 @@ from lotpanel.operators import panel as pn
 from lotpanel.operators.demand import CLEAN_SHEET_SQL, DEMAND_MART_SQL
 from lotpanel.operators.features import attach_demand, feature_table, non_null_share
 from lotpanel.operators.history import add_demand_history, add_weight_history
+from lotpanel.operators.new_offerings import estimate_errors, estimate_new_offerings
 from lotpanel.operators.panel import CLEAN_ROWS_SQL, HISTORY_ROWS_SQL, OFFER_CLEAN_SQL
 from lotpanel.operators.peers import instructor_history as instructor_history_of
 from lotpanel.operators.peers import instructor_prior_stats
@@ -166,6 +167,16 @@ def feature_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return non_null_share(feature_mart(spark, base_dir))
 
 
+def new_offering_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight to expect for every first-time offering, from related offerings of earlier semesters."""
+    return estimate_new_offerings(feature_mart(spark, base_dir)).drop("overall")
+
+
+def new_offering_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean absolute error of those weights per basis, next to that of the overall median."""
+    return estimate_errors(estimate_new_offerings(feature_mart(spark, base_dir)))
+
+
 def feature_mart_without_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feature table when no enrollment sheet is available."""
     return feature_table(history(spark, base_dir), None)
@@ -325,3 +336,22 @@ SELECT (SELECT count(*) FROM enroll_sheet) AS sheet_rows,
 """
 
 OFFER_DEMAND_MATCH_COUNTS_SQL = f"SELECT sum(matched) AS matched, count(*) AS total FROM ({OFFER_DEMAND_JOIN_SQL})"
+
+_NEW_OFFERINGS_SQL = f"""
+WITH f AS MATERIALIZED ({FEATURE_MART_SQL}),
+k AS (SELECT DISTINCT course_id, semester_ordinal FROM f WHERE semesters_offered = 1),
+c AS (SELECT k.course_id, k.semester_ordinal, avg(b.cutoff_weight) AS of_course
+      FROM k JOIN f b ON b.course_id = k.course_id AND b.semester_ordinal < k.semester_ordinal GROUP BY ALL),
+o AS (SELECT k.semester_ordinal, quantile_cont(b.cutoff_weight, 0.5) AS overall
+      FROM (SELECT DISTINCT semester_ordinal FROM k) k JOIN f b ON b.semester_ordinal < k.semester_ordinal GROUP BY ALL)
+SELECT semester_code, course_key, coalesce(of_course, instructor_avg_cutoff, overall) AS estimate,
+       CASE WHEN of_course IS NOT NULL THEN 'course' WHEN instructor_avg_cutoff IS NOT NULL THEN 'instructor'
+            WHEN overall IS NOT NULL THEN 'overall' END AS basis, cutoff_weight, overall
+FROM f LEFT JOIN c USING (course_id, semester_ordinal) LEFT JOIN o USING (semester_ordinal)
+WHERE semesters_offered = 1
+"""
+NEW_OFFERING_WEIGHTS_SQL = f"SELECT * EXCLUDE (overall) FROM ({_NEW_OFFERINGS_SQL})"
+NEW_OFFERING_ERRORS_SQL = f"""
+SELECT basis, count(*) AS n, avg(abs(estimate - cutoff_weight)) AS mae, avg(abs(overall - cutoff_weight)) AS overall_mae
+FROM ({_NEW_OFFERINGS_SQL}) WHERE basis IS NOT NULL AND cutoff_weight IS NOT NULL GROUP BY basis
+"""
