@@ -1,18 +1,5 @@
 """Intermediate tables of the corpus operators, kept in the cluster's shared folder."""
 
-from __future__ import annotations
+from lotpanel.session import stage
 
-from pyspark.sql import DataFrame
-
-from lotpanel.session import new_work_dir
-
-
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table once and read it back.
-
-    Every later branch reads only the columns it needs, and a lost executor costs a
-    re-read instead of a recomputation.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stage"]
