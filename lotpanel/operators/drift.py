@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from lotpanel.functions.periods import TEST_CODES, VALIDATION_CODES
 from lotpanel.operators.features import FEATURE_COLUMNS
+from lotpanel.session import stage
 
 HELD_OUT = VALIDATION_CODES + TEST_CODES
 DRIFT_FEATURES = ["grade_level", "credits"] + FEATURE_COLUMNS[FEATURE_COLUMNS.index("cutoff_weight") + 1:]
@@ -24,7 +25,7 @@ def feature_drift(features: DataFrame) -> DataFrame:
     texts = [c for c in DRIFT_FEATURES if isinstance(features.schema[c].dataType, StringType)]
     code = F.col("semester_code")
     group = F.when(code.isin(HELD_OUT), code).when(F.col("cutoff_weight").isNotNull(), TRAIN)
-    rows = features.select(group.alias("grp"), *DRIFT_FEATURES).where("grp IS NOT NULL")
+    rows = stage(features.select(group.alias("grp"), *DRIFT_FEATURES).where("grp IS NOT NULL"), "feature_drift")
 
     none = F.lit(None).cast("double")
     shares = [F.struct(
