@@ -38,20 +38,33 @@ class TextEncoder:
     before any ASCII sign that follows a letter, and encodes the pieces one by one. So the ids of a text are those of its pieces in turn. A text
     with the string of a special token is encoded as a whole, as the library treats it apart.
 
-    The ids of up to ``memo`` pieces are remembered between batches. One encoder serves one task,
-    so its memory is free when the task ends.
+    The ids of pieces are remembered between batches. Beyond ``memo`` of them, only those that
+    came in several batches are kept. Tasks get their encoder from ``encoder``, so that
+    later tasks of a Python worker know the pieces of earlier ones.
     """
 
     def __init__(self, path: str, memo: int = 400_000):
         self.tokenizer = _tokenizer(path)
         self.special = [_MARK, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
         self.memo = memo
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.sizes = np.empty(0, np.int64)
         self.ids = np.empty(0, "<u4")
+        self.uses = np.empty(0, np.int32)  # batches with the piece
+
+    def _forget(self) -> None:
+        """Keep only the pieces that came more than once since the last time."""
+        at = np.flatnonzero(self.uses > 1)
+        pieces = list(self.known)  # in the order of their places
+        self.sizes, self.ids, self.uses = self.sizes[at], self._ids_at(at), np.zeros(len(at), np.int32)
+        self.known = {pieces[i]: place for place, i in enumerate(at.tolist())}
+
+    def _ids_at(self, at: np.ndarray) -> np.ndarray:
+        """Ids of the pieces kept at these places, one after the other."""
+        sizes = self.sizes[at]
+        firsts = (np.cumsum(self.sizes) - self.sizes)[at]
+        until = np.cumsum(sizes)
+        return self.ids[np.arange(sizes.sum()) + np.repeat(firsts - until + sizes, sizes)]
 
     def encode(self, texts: pa.Array, end: int) -> list[np.ndarray]:
         """Ids of each text (null: empty) followed by ``end``, as unsigned 32-bit integers."""
@@ -64,10 +77,8 @@ class TextEncoder:
         pieces = split.flatten().dictionary_encode()
         at = self._learn(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
 
-        sizes = self.sizes[at]
-        firsts = (np.cumsum(self.sizes) - self.sizes)[at]
-        until = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.arange(until[-1]) + np.repeat(firsts - until[:-1], sizes)]
+        ids = self._ids_at(at)
+        until = np.concatenate([[0], np.cumsum(self.sizes[at])])
         ends = until[split.offsets.to_numpy() - split.offsets[0].as_py()]
         tail = np.array([end], "<u4")
         return [np.concatenate([self._whole(texts[i].as_py()) if apart[i] else ids[a:b], tail])
@@ -95,11 +106,18 @@ class TextEncoder:
             self.known.update(zip(some, range(len(self.known), len(self.known) + len(some))))
             self.sizes = np.concatenate([self.sizes, np.array([len(ids) for ids in coded], np.int64)])
             self.ids = np.concatenate([self.ids, np.array([x for ids in coded for x in ids], "<u4")])
-        return np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
+        self.uses = np.concatenate([self.uses, np.zeros(len(self.known) - len(self.uses), np.int32)])
+        at = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
+        self.uses[at] += 1
+        return at
 
 
 @lru_cache(maxsize=1)
+def encoder(path: str) -> TextEncoder:
+    """The encoder of a tokenizer file; it stays with the Python worker."""
+    return TextEncoder(path)
+
+
 def _tokenizer(path: str) -> Tokenizer:
-    """The tokenizer itself, which is small, stays with the Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return Tokenizer.from_file(path)

@@ -14,6 +14,7 @@ from lotpanel.llm import (decontamination, language, line_dedup, near_duplicates
                           shards, token_files, toxicity)
 from lotpanel.llm.components import components
 from lotpanel.llm.tokens import TextEncoder
+from lotpanel.llm.tokens import encoder as shared_encoder
 from lotpanel.session import new_work_dir
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -309,6 +310,16 @@ def test_ids_are_those_of_the_library():
                 [*plain.encode(t or "", add_special_tokens=False).ids, 7] for t in texts]
 
 
+def test_pieces_that_come_again_stay_known():
+    """Rare words push out each other, not the words of every batch; tasks of a worker share one encoder."""
+    encoder = TextEncoder(TOKENIZER, memo=4)
+    for i in range(6):
+        encoder.encode(pa.array([f"common rare{i}word other{i}word"]), 0)
+        assert i == 0 or "common" in encoder.known
+    assert len(encoder.known) < 10 and " rare0word" not in encoder.known
+    assert shared_encoder(TOKENIZER) is shared_encoder(TOKENIZER)
+
+
 def test_window_that_keeps_the_sum_of_squares_smallest():
     rng, length = np.random.default_rng(4), 16
     packer = packing.Packer(length)
