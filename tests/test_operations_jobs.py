@@ -6,7 +6,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from frames import assert_same
 from lotpanel.models import store
 from lotpanel.operators import blending, drift, margins, quarantine
@@ -92,8 +91,8 @@ def test_drift_finds_values_that_training_never_saw(spark, sf_dir):
 # --- retraining and stored predictions ------------------------------------------------------
 
 @pytest.fixture(scope="module")
-def small_dir():
-    return os.path.join(data_root(), "sf0.001")
+def small_dir(sf_dir):
+    return os.path.join(os.path.dirname(sf_dir), "sf0.001")
 
 
 def test_later_weights_never_change_a_backtest(spark, small_dir, tmp_path):
