@@ -12,7 +12,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 MODULES = [panel_jobs, report_jobs, eval_jobs, scan_jobs, app_jobs, model_jobs, table_jobs]
 HELPERS = {"offers", "sheet", "panel", "history", "demand", "preds", "meta", "probes", "snapshot_pages",
-           "joined_history", "models", "tables_dir", "store_panel", "merge_scraped", "stored_panel", "latest_with_trend", "with_required_and_position",
+           "joined_history", "models", "tables_dir", "store_panel", "merge_scraped", "stored_panel", "feature_sources", "latest_with_trend", "with_required_and_position",
            "segment_rows", "asof_scoring_features_sql", "rising_falling_from", "top_latest_from"}
 
 
